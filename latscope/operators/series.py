@@ -13,7 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-SERIES_ORDER = [F.col("api_name").asc_nulls_last(), F.col("endpoint_id").asc()]
+def series_order() -> list:
+    """api_name ascending (binary, NULLs last), then endpoint_id."""
+    return [F.col("api_name").asc_nulls_last(), F.col("endpoint_id").asc()]
 
 
 def first_series(series: DataFrame, limit: int | None) -> DataFrame:
@@ -25,8 +27,8 @@ def first_series(series: DataFrame, limit: int | None) -> DataFrame:
     """
     ordered = series.select("endpoint_id", "api_name")
     if limit is not None:
-        ordered = ordered.orderBy(*SERIES_ORDER).limit(int(limit))
-    rank = F.row_number().over(Window.orderBy(*SERIES_ORDER)).cast("int")
+        ordered = ordered.orderBy(*series_order()).limit(int(limit))
+    rank = F.row_number().over(Window.orderBy(*series_order())).cast("int")
     return ordered.select("endpoint_id", "api_name", rank.alias("series_rank"))
 
 
