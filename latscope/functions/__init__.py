@@ -18,6 +18,7 @@ from latscope.functions.timefuncs import (
     local_to_utc,
     local_to_utc_text,
     minute_bucket,
+    ntz_literal,
     parse_utc_text,
     utc_bounds,
     utc_to_local,
@@ -26,5 +27,5 @@ from latscope.functions.timefuncs import (
 __all__ = [
     "date_range_label", "format_percent", "latency_band", "latency_to_ms", "round2",
     "scorecard_status", "usable", "local_day", "local_to_utc", "local_to_utc_text",
-    "minute_bucket", "parse_utc_text", "utc_bounds", "utc_to_local",
+    "minute_bucket", "ntz_literal", "parse_utc_text", "utc_bounds", "utc_to_local",
 ]

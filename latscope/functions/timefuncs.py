@@ -53,6 +53,17 @@ def local_to_utc_text(local_text: str, tz: str) -> Column:
     return F.date_format(local_to_utc(ts, tz), "yyyy-MM-dd'T'HH:mm:ss'Z'")
 
 
+def ntz_literal(value: dt.datetime | dt.date) -> Column:
+    """A timestamp_ntz literal of a wall-clock value.
+
+    Built from text: ``F.lit(datetime)`` makes a session-zone timestamp, and
+    casting that to NTZ would shift it by the session zone.
+    """
+    if not isinstance(value, dt.datetime):
+        value = dt.datetime.combine(value, dt.time())
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
 def utc_bounds(local_range: tuple[dt.datetime, dt.datetime], tz: str) -> tuple[Column, Column]:
     """UTC literal bounds of a local ``[start, end)`` range.
 
@@ -60,6 +71,6 @@ def utc_bounds(local_range: tuple[dt.datetime, dt.datetime], tz: str) -> tuple[C
     comparison on the raw ``ts`` column is pushed to the Parquet scan.
     """
     start, end = local_range
-    lo = local_to_utc(F.lit(start).cast("timestamp_ntz"), tz)
-    hi = local_to_utc(F.lit(end).cast("timestamp_ntz"), tz)
+    lo = local_to_utc(ntz_literal(start), tz)
+    hi = local_to_utc(ntz_literal(end), tz)
     return lo, hi

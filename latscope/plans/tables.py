@@ -18,6 +18,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from latscope.functions import ntz_literal
 from latscope.operators.requests import dedupe_requests, in_local_range, in_utc_range, zoned_endpoints
 from latscope.operators.rollup import daily_points, minute_points
 from latscope.operators.scorecard import scorecard_from_points
@@ -105,8 +106,8 @@ def daily_scorecard_table(spark: SparkSession, data_dir: str, table_path: str |
 
 def minute_points_days(t: Tables, days: Sequence[dt.date]) -> DataFrame:
     """One-minute points of the given UTC dates, with a ``bucket_date`` column."""
-    lo = F.lit(dt.datetime.combine(min(days), dt.time())).cast("timestamp_ntz")
-    hi = F.lit(dt.datetime.combine(max(days) + dt.timedelta(days=1), dt.time())).cast("timestamp_ntz")
+    lo = ntz_literal(min(days))
+    hi = ntz_literal(max(days) + dt.timedelta(days=1))
     reqs = in_utc_range(t.api_requests.select("request_id", "endpoint_id", "ts", "latency_us",
                                               "is_server_error"), lo, hi)
     pts = minute_points(dedupe_requests(reqs), t.service_methods)
