@@ -9,6 +9,8 @@ lost executor from recomputing a long chain.
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import DataFrame
 
 from latscope.session import checkpoint_dir
@@ -19,8 +21,16 @@ class CheckpointDirMissing(RuntimeError):
 
 
 def ensure_checkpoint_dir(spark) -> str:
-    """The session's checkpoint folder, registered with the SparkContext."""
+    """The session's checkpoint folder, registered with the SparkContext.
+
+    On a cluster the folder must be set, since it has to be shared by all
+    executors.  A local-mode session runs in one process on one machine, so
+    there a fresh local folder is used when none is set.
+    """
     folder = checkpoint_dir(spark)
+    if not folder and spark.sparkContext.master.startswith("local"):
+        folder = tempfile.mkdtemp(prefix="latscope-checkpoints-")
+        spark.sparkContext.setCheckpointDir(folder)
     if not folder:
         raise CheckpointDirMissing(
             "this job needs a shared checkpoint folder: set spark.checkpoint.dir "
