@@ -25,6 +25,7 @@ from latscope.operators.requests import (
 from latscope.operators.rollup import MINUTE_FRACTIONS, latency_percentiles, minute_means, pct_names, with_bucket
 from latscope.params import DEFAULT, ReportParams
 from latscope.plans.common import names_of, order, zone_requests
+from latscope.sources.sinks import save_report
 from latscope.sources.tables import Tables
 
 BAND_COLUMNS = ["green", "yellow", "red"]
@@ -35,7 +36,8 @@ def _average_counts(points: DataFrame, group_cols: list[str]) -> DataFrame:
     return band_counts(banded(points, "avg_us"), group_cols).select(*group_cols, *BAND_COLUMNS)
 
 
-def average_band_report(spark: SparkSession, data_dir: str, params: ReportParams = DEFAULT) -> DataFrame:
+def average_band_report(spark: SparkSession, data_dir: str, params: ReportParams = DEFAULT,
+                        output: str | None = None) -> DataFrame:
     """Per api_name: green, yellow, red counts of one-minute mean latencies.
 
     One zone, one local day.  Columns: api_name, green, yellow, red.
@@ -43,7 +45,10 @@ def average_band_report(spark: SparkSession, data_dir: str, params: ReportParams
     t = Tables(spark, data_dir)
     reqs, endpoints = zone_requests(t, params, params.band_range, ["ts"])
     points = names_of(minute_means(reqs), endpoints)
-    return order(_average_counts(points, ["api_name"]), "api_name")
+    report = order(_average_counts(points, ["api_name"]), "api_name")
+    if output is not None:
+        save_report(report, output)
+    return report
 
 
 def average_band_report_limited(spark: SparkSession, data_dir: str,
@@ -70,7 +75,8 @@ def _percentile_counts(points: DataFrame, group_cols: list[str]) -> DataFrame:
 
 
 def percentile_band_report(spark: SparkSession, data_dir: str, params: ReportParams = DEFAULT,
-                           approx: bool = False) -> DataFrame:
+                           approx: bool = False,
+                           output: str | None = None) -> DataFrame:
     """Per api_name: band counts of one-minute p50, p75, p95, side by side.
 
     A percentile with no banded point for a name leaves its three columns
@@ -79,7 +85,10 @@ def percentile_band_report(spark: SparkSession, data_dir: str, params: ReportPar
     t = Tables(spark, data_dir)
     reqs, endpoints = zone_requests(t, params, params.band_range, ["ts"])
     points = names_of(_percentile_points(reqs, approx), endpoints)
-    return order(_percentile_counts(points, ["api_name"]), "api_name")
+    report = order(_percentile_counts(points, ["api_name"]), "api_name")
+    if output is not None:
+        save_report(report, output)
+    return report
 
 
 def approx_percentile_band_report(spark: SparkSession, data_dir: str,

@@ -375,3 +375,55 @@ FROM n
 WHERE copy_no > 1 OR NOT known OR latency_us IS NULL OR isnan(latency_us) OR latency_us < 0
    OR is_server_error IS NULL
 """
+
+DAILY_SCORECARD_POINTS_SQL = f"""
+WITH {_ZONE_EPS},
+p AS (
+  SELECT DISTINCT * FROM metric_points
+  WHERE resolution = '1d' AND endpoint_id IN (SELECT endpoint_id FROM zone_eps)
+    AND CAST(time AS TIMESTAMP) >= TIMESTAMP '2024-09-09 17:00:00'
+    AND CAST(time AS TIMESTAMP) < TIMESTAMP '2024-09-25 17:00:00'
+    AND api_name IS NOT NULL
+), g AS (
+  SELECT {_LOCAL_DAY_TIME} AS day, api_name,
+    avg(CASE WHEN metric_id = 'service.method.latency:percentile(50)' THEN {_MS_NAN} END) AS p50,
+    avg(CASE WHEN metric_id = 'service.method.latency:percentile(70)' THEN {_MS_NAN} END) AS p70,
+    avg(CASE WHEN metric_id = 'service.method.latency:percentile(90)' THEN {_MS_NAN} END) AS p90,
+    count(*) FILTER (WHERE metric_id LIKE 'service.method.latency:percentile(%') AS pct_rows,
+    count(*) FILTER (WHERE metric_id = 'service.method.request_count:sum') AS count_rows,
+    sum(CASE WHEN metric_id = 'service.method.request_count:sum' AND NOT isnan(value) THEN value END) AS total,
+    round_even(avg(CASE WHEN metric_id = 'service.method.server_error_rate:sum' AND NOT isnan(value)
+                        THEN value END) * 100, 0) / 100 AS rate
+  FROM p GROUP BY 1, 2
+)
+SELECT day, api_name, p50, p70, p90,
+       CASE WHEN rate = round_even(rate, 0) THEN printf('%.0f %%', rate)
+            WHEN rate IS NOT NULL THEN printf('%.2f %%', rate) END AS error_rate,
+       CASE WHEN count_rows > 0 THEN CAST(coalesce(total, 0) AS BIGINT) END AS total_requests
+FROM g WHERE pct_rows > 0 ORDER BY day, api_name
+"""
+
+PERCENTILE_BAND_REPORT_POINTS_SQL = f"""
+WITH {_ZONE_EPS},
+p AS (
+  SELECT DISTINCT * FROM metric_points
+  WHERE resolution = '1m' AND endpoint_id IN (SELECT endpoint_id FROM zone_eps)
+    AND metric_id IN ('service.method.latency:percentile(50)', 'service.method.latency:percentile(75)',
+                      'service.method.latency:percentile(95)')
+    AND CAST(time AS TIMESTAMP) >= TIMESTAMP '2024-09-09 17:00:00'
+    AND CAST(time AS TIMESTAMP) < TIMESTAMP '2024-09-10 17:00:00'
+), b AS (
+  SELECT api_name, right(metric_id, 3) AS m, {_band(_MS_NAN)} AS band FROM p WHERE api_name IS NOT NULL
+)
+SELECT api_name,
+  CASE WHEN count(*) FILTER (WHERE m = '50)' AND band IS NOT NULL) > 0 THEN count(*) FILTER (WHERE m = '50)' AND band = 'green') END AS green_50,
+  CASE WHEN count(*) FILTER (WHERE m = '50)' AND band IS NOT NULL) > 0 THEN count(*) FILTER (WHERE m = '50)' AND band = 'yellow') END AS yellow_50,
+  CASE WHEN count(*) FILTER (WHERE m = '50)' AND band IS NOT NULL) > 0 THEN count(*) FILTER (WHERE m = '50)' AND band = 'red') END AS red_50,
+  CASE WHEN count(*) FILTER (WHERE m = '75)' AND band IS NOT NULL) > 0 THEN count(*) FILTER (WHERE m = '75)' AND band = 'green') END AS green_75,
+  CASE WHEN count(*) FILTER (WHERE m = '75)' AND band IS NOT NULL) > 0 THEN count(*) FILTER (WHERE m = '75)' AND band = 'yellow') END AS yellow_75,
+  CASE WHEN count(*) FILTER (WHERE m = '75)' AND band IS NOT NULL) > 0 THEN count(*) FILTER (WHERE m = '75)' AND band = 'red') END AS red_75,
+  CASE WHEN count(*) FILTER (WHERE m = '95)' AND band IS NOT NULL) > 0 THEN count(*) FILTER (WHERE m = '95)' AND band = 'green') END AS green_95,
+  CASE WHEN count(*) FILTER (WHERE m = '95)' AND band IS NOT NULL) > 0 THEN count(*) FILTER (WHERE m = '95)' AND band = 'yellow') END AS yellow_95,
+  CASE WHEN count(*) FILTER (WHERE m = '95)' AND band IS NOT NULL) > 0 THEN count(*) FILTER (WHERE m = '95)' AND band = 'red') END AS red_95
+FROM b GROUP BY api_name HAVING count(band) > 0 ORDER BY api_name
+"""

@@ -16,6 +16,7 @@ from latscope.operators.rollup import DAY_FRACTIONS, daily_points, pct_names
 from latscope.operators.scorecard import SCORECARD_COLUMNS, scorecard_from_points
 from latscope.params import DEFAULT, ReportParams
 from latscope.plans.common import names_of, order, zone_requests
+from latscope.sources.sinks import save_report
 from latscope.sources.tables import Tables
 
 
@@ -27,9 +28,13 @@ def _scorecard(spark: SparkSession, data_dir: str, params: ReportParams, approx:
     return order(scorecard_from_points(points).select(*SCORECARD_COLUMNS), "day", "api_name")
 
 
-def daily_scorecard(spark: SparkSession, data_dir: str, params: ReportParams = DEFAULT) -> DataFrame:
+def daily_scorecard(spark: SparkSession, data_dir: str, params: ReportParams = DEFAULT,
+                    output: str | None = None) -> DataFrame:
     """Columns: day, api_name, p50, p70, p90, error_rate, total_requests."""
-    return _scorecard(spark, data_dir, params, approx=False)
+    report = _scorecard(spark, data_dir, params, approx=False)
+    if output is not None:
+        save_report(report, output)
+    return report
 
 
 def approx_daily_scorecard(spark: SparkSession, data_dir: str, params: ReportParams = DEFAULT) -> DataFrame:
