@@ -1,40 +1,28 @@
 """Reliable materialisation of intermediate results.
 
-``reliable_checkpoint`` writes a DataFrame to the shared checkpoint folder the
-session names (``spark.checkpoint.dir``) and returns a DataFrame that reads it
-back.  It is used where a plan reads one intermediate result twice and both
-reads must see exactly the same rows, and where cutting the lineage keeps a
-lost executor from recomputing a long chain.
+Intermediate results go to storage that every executor can reach: the folder
+the session names in ``spark.checkpoint.dir``, or else a folder under its SQL
+warehouse.  A lost executor then costs only the tasks it was running.
+
+``reliable_checkpoint`` is for results that a plan reads more than once and
+that fit a row format; Spark removes the files when the DataFrame is gone.
+``stored`` writes a Parquet table, which is cheaper to read column by column.
 """
 
 from __future__ import annotations
 
-import tempfile
+import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from latscope.session import checkpoint_dir
 
 
-class CheckpointDirMissing(RuntimeError):
-    """The session names no shared checkpoint folder."""
-
-
-def ensure_checkpoint_dir(spark) -> str:
-    """The session's checkpoint folder, registered with the SparkContext.
-
-    On a cluster the folder must be set, since it has to be shared by all
-    executors.  A local-mode session runs in one process on one machine, so
-    there a fresh local folder is used when none is set.
-    """
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The session's shared folder, registered with the SparkContext."""
     folder = checkpoint_dir(spark)
-    if not folder and spark.sparkContext.master.startswith("local"):
-        folder = tempfile.mkdtemp(prefix="latscope-checkpoints-")
-        spark.sparkContext.setCheckpointDir(folder)
     if not folder:
-        raise CheckpointDirMissing(
-            "this job needs a shared checkpoint folder: set spark.checkpoint.dir "
-            "(or SparkContext.setCheckpointDir) to a folder every executor can reach")
+        folder = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
     sc = spark.sparkContext
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(folder)
@@ -45,3 +33,17 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
     """Write ``df`` once to the checkpoint folder and read it from there."""
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def fresh_path(spark: SparkSession, name: str) -> str:
+    """A new, unused folder path in shared storage; no two calls share one."""
+    base = ensure_checkpoint_dir(spark).rstrip("/")
+    return f"{base}/latscope/{name}-{uuid.uuid4().hex}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as a Parquet table in shared storage and read it back."""
+    spark = df.sparkSession
+    path = fresh_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -1,20 +1,7 @@
-"""Where jobs put the tables they maintain when the caller names no path.
-
-Outputs go under the shared checkpoint folder the session names
-(``spark.checkpoint.dir``), in a fresh sub-folder per call, so two runs never
-write into each other.
-"""
+"""Where jobs put the tables they maintain when the caller names no path."""
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.sql import SparkSession
-
-from latscope.operators.materialize import ensure_checkpoint_dir
-
+from latscope.operators.materialize import fresh_path
 
-def fresh_path(spark: SparkSession, name: str) -> str:
-    """A new, unused folder path under the checkpoint folder."""
-    base = ensure_checkpoint_dir(spark).rstrip("/")
-    return f"{base}/latscope/{name}-{uuid.uuid4().hex}"
+__all__ = ["fresh_path"]
