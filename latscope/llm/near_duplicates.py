@@ -159,12 +159,13 @@ def similar_links(texts: DataFrame) -> DataFrame:
     """Verified links (a, b) that connect all near duplicates among (id, text)."""
     # Copies of a text are dropped where they lie; the keys of the others follow the text's id.
     keyed = stored(sketches(texts).distinct(), "sketches")
-    flat = keyed.select("id", F.posexplode("keys").alias("hash", "key"), "keys")
+    flat = keyed.select("id", F.posexplode("keys").alias("hash", "key"))
     sizes = flat.groupBy("hash", "key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     shared = flat.join(sizes, ["hash", "key"])
     standing = shared.groupBy("id").agg(F.sum("n").alias("standing"))
     after = [F.element_at("keys", (F.col("hash") + k) % SKETCHES + 1).alias(f"finer_{k}") for k in range(1, ROUNDS)]
-    members = stored(shared.select("id", "hash", "key", *after).join(standing, "id"), "buckets")
+    members = stored(shared.join(standing, "id").join(keyed, "id").select("id", "hash", "key", "standing", *after),
+                     "buckets")
     concerned = members.select("id").distinct()
     bodies = stored(texts.join(concerned, "id", "left_semi").groupBy("id").agg(F.first("text").alias("text")), "texts")
     links, tried = None, None

@@ -10,7 +10,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from latscope.llm import language_id, mixing, near_duplicates, packing, pseudonyms, toxicity
+from latscope.llm import (
+    language_id,
+    language_model,
+    mixing,
+    near_duplicates,
+    neighbours,
+    packing,
+    pseudonyms,
+    syncmers,
+    toxicity,
+)
 from latscope.llm.samples import held_out
 from latscope.llm.tokens import vocabulary_path
 from latscope.sources.tables import table_path
@@ -71,3 +81,21 @@ def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = table(spark, data_dir, "documents")
     new = docs.select("doc_id", pseudonyms.pseudonymised("text", pseudonym_key(spark)).alias("new"))
     return new.select("doc_id", "new.text", "new.replaced")
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 10 nearest vectors of every vector whose id is divisible by 100."""
+    return neighbours.nearest(table(spark, data_dir, "embeddings"), F.coalesce(F.col("vec_id") % 100 == 0, F.lit(False)))
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprints of all documents and of an edited copy of each."""
+    return syncmers.edit_fingerprints(table(spark, data_dir, "documents"))
+
+
+def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-probability of every document under a model that never saw the held-out ones."""
+    docs = table(spark, data_dir, "documents").withColumn("learned_from", ~held_out("doc_id", folds=7, fold=2))
+    scored = language_model.score_documents(docs, "learned_from")
+    return scored.select("doc_id", (~F.col("learned_from")).alias("held_out"), "n_tokens", "n_known",
+                         "train_tokens", "base_score", "score")

@@ -133,7 +133,8 @@ def fit(docs: DataFrame, labels: DataFrame, text: str = "text", key: str = "doc_
              .agg(F.max(F.col(toxic).cast("int")).alias("toxic")))
     short = docs.select(F.col(key).alias("_key"), F.col(text).alias("text")).where(F.length(text) <= longest)
     sample = per_label_sample(known, "toxic", "_key", per_label)
-    rows = short.join(sample, "_key").select("text", "toxic", "stands_for").toPandas()
+    # The sample has a row for each of about 2 * per_label documents, whatever the corpus.
+    rows = short.join(F.broadcast(sample), "_key").select("text", "toxic", "stands_for").toPandas()
     rows = rows.sort_values(["toxic", "text"])
     return train(rows["text"].tolist(), rows["toxic"].tolist(), rows["stands_for"].tolist())
 
