@@ -201,7 +201,8 @@ def word_counts(texts: DataFrame) -> DataFrame:
             if len(seen) > 400_000:  # bounded memory; Spark adds up the parts
                 yield _table(seen)
                 seen.clear()
-        yield _table(seen)
+        if seen:
+            yield _table(seen)
 
     def _table(seen: Counter[bytes]) -> pd.DataFrame:
         return pd.DataFrame({"word": [w.decode() for w in seen], "n": list(seen.values())})
