@@ -17,6 +17,7 @@ from latscope.functions.timefuncs import (
     local_day,
     local_to_utc,
     local_to_utc_text,
+    micros_between,
     minute_bucket,
     ntz_literal,
     parse_utc_text,
@@ -27,5 +28,5 @@ from latscope.functions.timefuncs import (
 __all__ = [
     "date_range_label", "format_percent", "latency_band", "latency_to_ms", "round2",
     "scorecard_status", "usable", "local_day", "local_to_utc", "local_to_utc_text",
-    "minute_bucket", "ntz_literal", "parse_utc_text", "utc_bounds", "utc_to_local",
+    "micros_between", "minute_bucket", "ntz_literal", "parse_utc_text", "utc_bounds", "utc_to_local",
 ]

@@ -44,7 +44,8 @@ def parse_utc_text(text) -> Column:
 
     Text that does not match the pattern, or names no real instant, gives NULL.
     """
-    return F.try_to_timestamp(_col(text), F.lit("yyyy-MM-dd HH:mm:ss")).cast("timestamp_ntz")
+    text = _col(text)
+    return F.when(text.rlike(r"^\d{4}-\d\d-\d\d \d\d:\d\d:\d\d$"), text.try_cast("timestamp_ntz"))
 
 
 def local_to_utc_text(local_text: str, tz: str) -> Column:
@@ -74,3 +75,11 @@ def utc_bounds(local_range: tuple[dt.datetime, dt.datetime], tz: str) -> tuple[C
     lo = local_to_utc(ntz_literal(start), tz)
     hi = local_to_utc(ntz_literal(end), tz)
     return lo, hi
+
+
+def micros_between(start, end) -> Column:
+    """Microseconds from one NTZ instant to another, whatever the session zone."""
+    span = _col(end) - _col(start)
+    whole = [F.extract(F.lit(unit), span).cast("long") for unit in ("DAY", "HOUR", "MINUTE")]
+    minutes = (whole[0] * 24 + whole[1]) * 60 + whole[2]
+    return minutes * 60_000_000 + (F.extract(F.lit("SECOND"), span) * 1_000_000).cast("long")

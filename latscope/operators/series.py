@@ -33,5 +33,5 @@ def first_series(series: DataFrame, limit: int | None) -> DataFrame:
 
 
 def keep_series(df: DataFrame, kept: DataFrame) -> DataFrame:
-    """Rows of ``df`` whose endpoint is among ``kept`` (a bounded list)."""
-    return df.join(F.broadcast(kept.select("endpoint_id")), "endpoint_id", "left_semi")
+    """Rows of ``df`` whose endpoint is among ``kept``."""
+    return df.join(kept.select("endpoint_id"), "endpoint_id", "left_semi")

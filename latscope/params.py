@@ -43,6 +43,12 @@ class ReportParams:
         start = dt.datetime.combine(self.scorecard_from, dt.time())
         return start, start + dt.timedelta(days=self.scorecard_days)
 
+    def required_limit(self) -> int:
+        """The series limit, for jobs that are defined by one."""
+        if self.series_limit is None:
+            raise ValueError("a limited job needs a series_limit; use the unlimited job for all series")
+        return self.series_limit
+
     def with_(self, **changes) -> "ReportParams":
         return replace(self, **changes)
 

@@ -25,7 +25,7 @@ from latscope.operators.requests import (
 from latscope.operators.rollup import MINUTE_FRACTIONS, latency_percentiles, minute_means, pct_names, with_bucket
 from latscope.params import DEFAULT, ReportParams
 from latscope.plans.common import names_of, order, zone_requests
-from latscope.sources.sinks import save_report
+from latscope.sources.sinks import written_report
 from latscope.sources.tables import Tables
 
 BAND_COLUMNS = ["green", "yellow", "red"]
@@ -42,20 +42,21 @@ def average_band_report(spark: SparkSession, data_dir: str, params: ReportParams
 
     One zone, one local day.  Columns: api_name, green, yellow, red.
     """
+    return written_report(average_bands(spark, data_dir, params), output, "average-bands", "api_name")
+
+
+def average_bands(spark: SparkSession, data_dir: str, params: ReportParams = DEFAULT) -> DataFrame:
+    """The rows of the average band report as a lazy plan; nothing is saved."""
     t = Tables(spark, data_dir)
     reqs, endpoints = zone_requests(t, params, params.band_range, ["ts"])
     points = names_of(minute_means(reqs), endpoints)
-    report = order(_average_counts(points, ["api_name"]), "api_name")
-    if output is not None:
-        save_report(report, output)
-    return report
+    return order(_average_counts(points, ["api_name"]), "api_name")
 
 
 def average_band_report_limited(spark: SparkSession, data_dir: str,
                                 params: ReportParams = DEFAULT.with_(series_limit=700)) -> DataFrame:
     """The average band report over the first N series of the zone (default 700)."""
-    if params.series_limit is None:
-        params = params.with_(series_limit=700)
+    params.required_limit()
     return average_band_report(spark, data_dir, params)
 
 
@@ -82,13 +83,16 @@ def percentile_band_report(spark: SparkSession, data_dir: str, params: ReportPar
     A percentile with no banded point for a name leaves its three columns
     NULL; a name with no banded point at all gives no row.
     """
+    return written_report(percentile_bands(spark, data_dir, params, approx), output, "percentile-bands", "api_name")
+
+
+def percentile_bands(spark: SparkSession, data_dir: str, params: ReportParams = DEFAULT,
+                     approx: bool = False) -> DataFrame:
+    """The rows of the percentile band report as a lazy plan; nothing is saved."""
     t = Tables(spark, data_dir)
     reqs, endpoints = zone_requests(t, params, params.band_range, ["ts"])
     points = names_of(_percentile_points(reqs, approx), endpoints)
-    report = order(_percentile_counts(points, ["api_name"]), "api_name")
-    if output is not None:
-        save_report(report, output)
-    return report
+    return order(_percentile_counts(points, ["api_name"]), "api_name")
 
 
 def approx_percentile_band_report(spark: SparkSession, data_dir: str,

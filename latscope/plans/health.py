@@ -10,11 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from latscope.functions import local_day, parse_utc_text
+from latscope.functions import local_day, micros_between, parse_utc_text
 from latscope.operators import requests as rq
 from latscope.operators.points import distinct_points, finite_value
 from latscope.params import DEFAULT, ReportParams
-from latscope.sources.sinks import write_table
+from latscope.sources.sinks import written_table
 from latscope.sources.tables import Tables
 
 
@@ -41,7 +41,7 @@ def late_requests(spark: SparkSession, data_dir: str, params: ReportParams = DEF
     """
     t = Tables(spark, data_dir)
     reqs = rq.dedupe_requests(t.api_requests.select("request_id", "ts", "received_ts"))
-    delay_us = F.unix_micros(F.col("received_ts").cast("timestamp")) - F.unix_micros(F.col("ts").cast("timestamp"))
+    delay_us = micros_between("ts", "received_ts")
     return (reqs.select(local_day("ts", params.tz).alias("day"), (delay_us / 1e6).alias("_d"))
             .groupBy("day")
             .agg(F.count(F.lit(1)).alias("requests"),
@@ -156,12 +156,9 @@ def validate_requests(spark: SparkSession, data_dir: str, clean_output: str | No
                       quarantine_output: str | None = None) -> DataFrame:
     """Bad request rows with the first reason each fails: request_id, reason.
 
-    With output paths, the clean rows and the quarantine (all columns plus
-    reason) are written as tables.
+    The clean rows and the quarantine (all columns plus reason) are
+    written as tables.
     """
     clean, bad = split_requests(spark, data_dir)
-    if clean_output:
-        write_table(clean, clean_output)
-    if quarantine_output:
-        write_table(bad, quarantine_output)
-    return bad.select("request_id", "reason")
+    written_table(clean, clean_output, "clean-requests")
+    return written_table(bad, quarantine_output, "bad-requests").select("request_id", "reason")

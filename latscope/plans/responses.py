@@ -19,7 +19,7 @@ from latscope.sources.responses import (
     parse_lines,
     payload_lines,
 )
-from latscope.sources.sinks import write_table
+from latscope.sources.sinks import written_table
 from latscope.sources.tables import Tables
 
 
@@ -36,19 +36,14 @@ def ingest_metric_responses(spark: SparkSession, data_dir: str, points_output: s
     """Typed points of the good CSV lines of the latest successful copy of each fetch.
 
     Columns: response_id, line_no, resolution, metric_id, endpoint_id,
-    api_name, bucket_ts, value.  With output paths the points, the bad lines
+    api_name, bucket_ts, value.  The points, the bad lines
     (response_id, line_no, raw) and the failed fetches are written as tables.
     """
     t = Tables(spark, data_dir)
     points, bad, failed = parse_responses(t.metric_responses)
-    if quarantine_output:
-        write_table(bad, quarantine_output)
-    if failed_output:
-        write_table(failed, failed_output)
-    if points_output:
-        write_table(points, points_output)
-        return spark.read.parquet(points_output)
-    return points
+    written_table(bad, quarantine_output, "bad-lines")
+    written_table(failed, failed_output, "failed-fetches")
+    return written_table(points, points_output, "points")
 
 
 def response_failures(spark: SparkSession, data_dir: str) -> DataFrame:

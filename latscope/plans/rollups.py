@@ -26,19 +26,12 @@ from latscope.operators.rollup import (
 from latscope.params import DEFAULT, ReportParams
 from latscope.plans.common import series_of
 from latscope.operators.requests import zone_endpoints
-from latscope.sources.sinks import write_table
+from latscope.sources.sinks import written_table
 from latscope.sources.tables import Tables
 
 REQUEST_COLUMNS = ["request_id", "ts", "endpoint_id", "latency_us", "is_server_error"]
 
 
-def _maybe_write(spark: SparkSession, df: DataFrame, output: str | None, partition_by=()) -> DataFrame:
-    if output is None:
-        return df
-    write_table(df, output, partition_by)
-    return spark.read.parquet(output)
-
-
 def minute_rollup(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """One-minute points per endpoint over all distinct requests.
 
@@ -47,7 +40,7 @@ def minute_rollup(spark: SparkSession, data_dir: str, output: str | None = None)
     """
     t = Tables(spark, data_dir)
     reqs = rq.dedupe_requests(t.api_requests.select(*REQUEST_COLUMNS))
-    return _maybe_write(spark, minute_points(reqs, t.service_methods), output)
+    return written_table(minute_points(reqs, t.service_methods), output, "minute-points")
 
 
 def daily_rollup(spark: SparkSession, data_dir: str, params: ReportParams = DEFAULT,
@@ -59,7 +52,7 @@ def daily_rollup(spark: SparkSession, data_dir: str, params: ReportParams = DEFA
     """
     t = Tables(spark, data_dir)
     reqs = rq.dedupe_requests(t.api_requests.select(*REQUEST_COLUMNS))
-    return _maybe_write(spark, daily_points(reqs, t.service_methods, params.tz), output)
+    return written_table(daily_points(reqs, t.service_methods, params.tz), output, "daily-points")
 
 
 def approx_minute_percentiles(spark: SparkSession, data_dir: str, accuracy: int = 1000) -> DataFrame:
@@ -90,7 +83,7 @@ def approx_daily_percentiles(spark: SparkSession, data_dir: str, params: ReportP
 def dedupe_requests(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """One row per distinct request_id with all seven columns as stored."""
     t = Tables(spark, data_dir)
-    return _maybe_write(spark, rq.dedupe_requests(t.api_requests), output)
+    return written_table(rq.dedupe_requests(t.api_requests), output, "requests")
 
 
 def enrich_requests(spark: SparkSession, data_dir: str, params: ReportParams = DEFAULT,
@@ -110,7 +103,7 @@ def enrich_requests(spark: SparkSession, data_dir: str, params: ReportParams = D
     out = reqs.join(dims, "endpoint_id", "left").select(
         *REQUEST_COLUMNS, "api_name", "zone_name",
         utc_to_local("ts", params.tz).alias("local_ts"), local_day("ts", params.tz).alias("day"))
-    return _maybe_write(spark, out, output)
+    return written_table(out, output, "enriched-requests")
 
 
 def limit_series(spark: SparkSession, data_dir: str,
@@ -119,11 +112,11 @@ def limit_series(spark: SparkSession, data_dir: str,
 
     Columns: endpoint_id, api_name, series_rank (1-based, by name then id).
     """
+    limit = params.required_limit()
     t = Tables(spark, data_dir)
     endpoints = zone_endpoints(t.service_methods, t.zones, params.zone_name)
     reqs = rq.in_local_range(t.api_requests.select("endpoint_id", "ts", "latency_us"),
                              params.band_range, params.tz)
     reqs = reqs.where(usable("latency_us").isNotNull()).join(
         endpoints.select("endpoint_id"), "endpoint_id", "left_semi")
-    limit = params.series_limit if params.series_limit is not None else 700
     return series_of(reqs, endpoints, limit).orderBy("series_rank")

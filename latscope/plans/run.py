@@ -27,10 +27,9 @@ def run_reports(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     out = (output_dir or fresh_path(spark, "reports")).rstrip("/")
     written = []
     for name, job in REPORTS:
-        report = job(spark, data_dir, params)
         path = f"{out}/{name}"
-        save_report(report, path, fmt)
-        back = (spark.read.option("header", True).csv(path) if fmt == "csv"
-                else spark.read.parquet(path))
-        written.append((name, back.count()))
+        report = job(spark, data_dir, params, output=path if fmt == "csv" else None)
+        if fmt != "csv":
+            save_report(report, path, fmt)
+        written.append((name, report.count()))
     return spark.createDataFrame(written, "report string, rows long")

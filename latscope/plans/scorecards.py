@@ -16,11 +16,11 @@ from latscope.operators.rollup import DAY_FRACTIONS, daily_points, pct_names
 from latscope.operators.scorecard import SCORECARD_COLUMNS, scorecard_from_points
 from latscope.params import DEFAULT, ReportParams
 from latscope.plans.common import names_of, order, zone_requests
-from latscope.sources.sinks import save_report
+from latscope.sources.sinks import written_report
 from latscope.sources.tables import Tables
 
 
-def _scorecard(spark: SparkSession, data_dir: str, params: ReportParams, approx: bool) -> DataFrame:
+def scorecard_rows(spark: SparkSession, data_dir: str, params: ReportParams, approx: bool) -> DataFrame:
     t = Tables(spark, data_dir)
     reqs, endpoints = zone_requests(t, params, params.scorecard_range,
                                     ["ts", "is_server_error"], series_needs_latency=False)
@@ -31,10 +31,8 @@ def _scorecard(spark: SparkSession, data_dir: str, params: ReportParams, approx:
 def daily_scorecard(spark: SparkSession, data_dir: str, params: ReportParams = DEFAULT,
                     output: str | None = None) -> DataFrame:
     """Columns: day, api_name, p50, p70, p90, error_rate, total_requests."""
-    report = _scorecard(spark, data_dir, params, approx=False)
-    if output is not None:
-        save_report(report, output)
-    return report
+    report = scorecard_rows(spark, data_dir, params, approx=False)
+    return written_report(report, output, "scorecard", "day", "api_name")
 
 
 def approx_daily_scorecard(spark: SparkSession, data_dir: str, params: ReportParams = DEFAULT) -> DataFrame:
@@ -44,7 +42,7 @@ def approx_daily_scorecard(spark: SparkSession, data_dir: str, params: ReportPar
     bounded-size sketch, for zones whose busiest endpoints make exact daily
     percentiles too costly.
     """
-    return _scorecard(spark, data_dir, params, approx=True)
+    return scorecard_rows(spark, data_dir, params, approx=True)
 
 
 def daily_scorecard_limited(spark: SparkSession, data_dir: str,
@@ -53,9 +51,8 @@ def daily_scorecard_limited(spark: SparkSession, data_dir: str,
 
     A series here is an endpoint with any request in range.
     """
-    if params.series_limit is None:
-        params = params.with_(series_limit=700)
-    return _scorecard(spark, data_dir, params, approx=False)
+    params.required_limit()
+    return scorecard_rows(spark, data_dir, params, approx=False)
 
 
 def daily_scorecard_status(spark: SparkSession, data_dir: str, params: ReportParams = DEFAULT) -> DataFrame:

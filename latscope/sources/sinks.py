@@ -15,6 +15,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from latscope.operators.materialize import fresh_path, stored
+
 
 def save_report(df: DataFrame, path: str, fmt: str = "csv") -> None:
     """Write a report (already ordered) as headed CSV or as Parquet.
@@ -23,7 +25,8 @@ def save_report(df: DataFrame, path: str, fmt: str = "csv") -> None:
     """
     writer = df.write.mode("overwrite")
     if fmt == "csv":
-        writer.option("header", True).option("escape", '"').csv(path)
+        (writer.option("header", True).option("escape", '"')
+         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
     elif fmt == "parquet":
         writer.parquet(path)
     else:
@@ -49,3 +52,20 @@ def append_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+
+
+def written_report(report: DataFrame, path: str | None, name: str, *keys: str) -> DataFrame:
+    """Work out a report once, save it as CSV in the order of ``keys`` and return its rows.
+
+    Without a path the file goes to a fresh folder in the session's shared storage.
+    """
+    rows = stored(report, name)
+    save_report(rows.orderBy(*keys), path or fresh_path(report.sparkSession, f"{name}-csv"))
+    return rows.orderBy(*keys)
+
+
+def written_table(df: DataFrame, path: str | None, name: str) -> DataFrame:
+    """Write a whole table, to a fresh shared folder without a path, and read it back."""
+    path = path or fresh_path(df.sparkSession, name)
+    write_table(df, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -8,7 +8,7 @@ from latscope.plans.anomaly import latency_anomaly_minutes
 
 
 def test_anomalies_match_brute_force(spark, sf0001):
-    got = {(r["endpoint_id"], r["bucket_ts"]) for r in latency_anomaly_minutes(spark, sf0001, min_history=10).collect()}
+    got = {(r["endpoint_id"], r["bucket_ts"]) for r in latency_anomaly_minutes(spark, sf0001).collect()}
     reqs = spark.read.parquet(f"{sf0001}/api_requests.parquet").toPandas().drop_duplicates("request_id")
     ok = reqs[(reqs.latency_us >= 0) & np.isfinite(reqs.latency_us)].copy()
     ok["bucket_ts"] = ok.ts.dt.floor("min")
@@ -17,8 +17,6 @@ def test_anomalies_match_brute_force(spark, sf0001):
     means["log"] = np.log1p(means.latency_us)
     expected = set()
     for (ep, hour), g in means.groupby(["endpoint_id", "hour"]):
-        if len(g) < 10:
-            continue
         q1, q3 = np.quantile(g.log, 0.25), np.quantile(g.log, 0.75)
         iqr = q3 - q1
         for _, r in g.iterrows():

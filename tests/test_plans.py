@@ -1,7 +1,8 @@
-"""Plan shape: filters reach the scan, no Python UDFs, one request scan."""
+"""Plan shape: filters reach the scan, no Python UDFs, narrow scans."""
 
 from __future__ import annotations
 
+from latscope.params import DEFAULT
 from latscope.plans import band_reports, scorecards
 
 
@@ -10,19 +11,19 @@ def _plan(df) -> str:
 
 
 def test_range_filter_is_pushed_to_the_scan(spark, sf001):
-    plan = _plan(band_reports.average_band_report(spark, sf001))
+    plan = _plan(band_reports.average_bands(spark, sf001))
     assert "PushedFilters: [IsNotNull(ts), GreaterThanOrEqual(ts,2024-09-09T17:00), LessThan(ts,2024-09-10T17:00)" in plan \
         or "GreaterThanOrEqual(ts,2024-09-09T17:00)" in plan
 
 
 def test_no_python_udfs(spark, sf001):
-    for df in (band_reports.average_band_report(spark, sf001),
-               band_reports.percentile_band_report(spark, sf001),
-               scorecards.daily_scorecard(spark, sf001)):
+    for df in (band_reports.average_bands(spark, sf001),
+               band_reports.percentile_bands(spark, sf001),
+               scorecards.scorecard_rows(spark, sf001, DEFAULT, approx=False)):
         plan = _plan(df)
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
 def test_scan_reads_only_needed_columns(spark, sf001):
-    plan = _plan(band_reports.average_band_report(spark, sf001))
+    plan = _plan(band_reports.average_bands(spark, sf001))
     assert "ReadSchema: struct<request_id:bigint,ts:timestamp_ntz,endpoint_id:string,latency_us:double>" in plan

@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import glob
 
+import pytest
 from builders import method, write_folder
-from latscope.plans import band_reports, run
+from latscope.params import ReportParams
+from latscope.plans import band_reports, rollups, run, scorecards
+from latscope.sources.sinks import written_report
 
 
 def test_saved_report_round_trip_in_order(spark, sf001, workdir):
@@ -30,3 +33,18 @@ def test_run_reports_writes_empty_reports_with_rows_zero(spark, workdir):
     assert counts == {"average": 0, "percentile": 0, "daily": 0}
     for name in counts:
         assert glob.glob(f"{workdir}/out/{name}/*.csv")
+
+
+def test_names_keep_their_spaces_and_order(spark, workdir):
+    names = ["/a", "/a ", " /a", 'with "quotes", commas']
+    report = spark.createDataFrame([(n, i) for i, n in enumerate(names)], "api_name string, green long")
+    saved = written_report(report, f"{workdir}/names", "names", "api_name")
+    back = (spark.read.option("header", True).option("escape", '"').option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False).csv(f"{workdir}/names"))
+    assert [r["api_name"] for r in back.collect()] == sorted(names) == [r["api_name"] for r in saved.collect()]
+
+
+def test_limited_jobs_need_a_limit(spark, workdir):
+    for job in (band_reports.average_band_report_limited, scorecards.daily_scorecard_limited, rollups.limit_series):
+        with pytest.raises(ValueError, match="series_limit"):
+            job(spark, workdir, ReportParams(series_limit=None))
