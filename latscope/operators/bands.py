@@ -58,16 +58,3 @@ def side_by_side_band_counts(points: DataFrame, group_cols: Sequence[str],
         for b in BANDS:
             aggs.append(F.when(has, F.count_if(F.col(bcol) == b)).alias(f"{b}_{suffix}"))
     return points.where(cond & any_band).groupBy(*group_cols).agg(*aggs)
-
-
-def full_outer_band_tables(tables: Mapping[str, DataFrame], key: str) -> DataFrame:
-    """Join per-measure band tables side by side with a full outer join.
-
-    For inputs that arrive as separate tables.  Each table has ``key, green,
-    yellow, red``; columns are suffixed ``_<s>`` and gaps stay NULL.
-    """
-    out = None
-    for suffix, tab in tables.items():
-        renamed = tab.select(key, *[F.col(b).alias(f"{b}_{suffix}") for b in BANDS])
-        out = renamed if out is None else out.join(renamed, key, "full_outer")
-    return out

@@ -75,8 +75,3 @@ def requests_in_scope(requests: DataFrame, endpoints: DataFrame,
         df = in_local_range(df, local_range, tz)
     df = df.join(endpoints.select("endpoint_id"), "endpoint_id", "left_semi")
     return dedupe_requests(df)
-
-
-def attach_names(df: DataFrame, service_methods: DataFrame) -> DataFrame:
-    """Left-join the display name of each endpoint; unknown endpoints get NULL."""
-    return df.join(service_methods.select("endpoint_id", "api_name"), "endpoint_id", "left")

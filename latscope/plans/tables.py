@@ -3,32 +3,37 @@
 ``daily_scorecard_table`` keeps the scorecard of every zone partitioned by
 local day; ``minute_points_table`` keeps the one-minute points partitioned by
 UTC date.  Each run computes the days it is given (by default every day of
-the table's span that is not yet committed), overwrites exactly those
-partitions with dynamic partition overwrite, and then records the days in a
-small commit log next to the table.  Rerunning a day replaces it; a stopped
-run leaves its unfinished days uncommitted, so the next run redoes them and
-never doubles a day.
+the table's span that is not yet committed), adds their rows under a run id of
+their own, and then records the days with that id in a small commit log next to
+the table.  Readers see the last committed run of each day.  So rerunning a day
+replaces all its rows, also when none are left, and a stopped run leaves nothing
+visible: the next run redoes its days and never doubles one.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from latscope.functions import ntz_literal
+from latscope.operators.materialize import fresh_path
 from latscope.operators.requests import dedupe_requests, in_local_range, in_utc_range, zoned_endpoints
 from latscope.operators.rollup import daily_points, minute_points
 from latscope.operators.scorecard import scorecard_from_points
 from latscope.params import DEFAULT, ReportParams
-from latscope.plans.workspace import fresh_path
-from latscope.sources.sinks import append_table, replace_partitions
+from latscope.schemas import MINUTE_POINTS
+from latscope.sources.sinks import append_table, read_table
 from latscope.sources.tables import Tables
 
 SCORECARD_SPAN = (dt.date(2024, 9, 1), dt.date(2024, 9, 28))
 MINUTE_SPAN = (dt.date(2024, 8, 31), dt.date(2024, 9, 28))
+SCORECARD_ROWS = ("zone_name string, api_name string, p50 double, p70 double, p90 double, error_rate string, "
+                  "total_requests long")
+MINUTE_ROWS = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in MINUTE_POINTS.fields)
 
 
 def days_between(first: dt.date, last: dt.date) -> list[dt.date]:
@@ -39,21 +44,15 @@ def _commit_log(table_path: str) -> str:
     return table_path.rstrip("/") + "_commits"
 
 
-def committed_days(spark: SparkSession, table_path: str) -> set[dt.date]:
-    """Days recorded as complete (a handful of rows: one per day)."""
-    try:
-        rows = spark.read.parquet(_commit_log(table_path)).select("day").distinct().collect()
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return set()
-        raise
-    return {r["day"] for r in rows}
+def committed_runs(spark: SparkSession, table_path: str) -> dict[dt.date, str]:
+    """The last committed run of each complete day (one row a day, however large the table)."""
+    log = read_table(spark, _commit_log(table_path), "day date, run string, committed_ts timestamp")
+    return {r["day"]: r["run"] for r in log.groupBy("day").agg(F.max_by("run", "committed_ts").alias("run")).collect()}
 
 
-def _commit(spark: SparkSession, table_path: str, days: Sequence[dt.date]) -> None:
-    log = spark.createDataFrame([(d,) for d in days], "day date").withColumn(
-        "committed_ts", F.current_timestamp())
-    append_table(log, _commit_log(table_path))
+def _commit(spark: SparkSession, table_path: str, days: Sequence[dt.date], run: str) -> None:
+    log = spark.createDataFrame([(d, run) for d in days], "day date, run string")
+    append_table(log.withColumn("committed_ts", F.current_timestamp()).coalesce(1), _commit_log(table_path))
 
 
 def maintain(spark: SparkSession, table_path: str, compute, days: Iterable[dt.date],
@@ -62,17 +61,24 @@ def maintain(spark: SparkSession, table_path: str, compute, days: Iterable[dt.da
 
     ``compute(days)`` returns the rows of those days with ``partition_col``.
     Committed days are skipped unless ``rerun``.  Days are written in groups
-    of ``days_per_job``; each group is one overwrite followed by its commit.
+    of ``days_per_job``; each group is one write followed by its commit.
     """
-    done = set() if rerun else committed_days(spark, table_path)
+    done = {} if rerun else committed_runs(spark, table_path)
     todo = [d for d in days if d not in done]
     for i in range(0, len(todo), days_per_job):
-        group = todo[i:i + days_per_job]
-        replace_partitions(compute(group), table_path, [partition_col])
-        _commit(spark, table_path, group)
+        group, run = todo[i:i + days_per_job], uuid.uuid4().hex
+        append_table(compute(group).withColumn("run", F.lit(run)), table_path, [partition_col, "run"])
+        _commit(spark, table_path, group, run)
     return todo
 
 
+def maintained(spark: SparkSession, table_path: str, columns: str, partition_col: str) -> DataFrame:
+    """The rows of each day's last committed run; only their partitions are read."""
+    current = [f"{day} {run}" for day, run in committed_runs(spark, table_path).items()]
+    rows = read_table(spark, table_path, f"{columns}, {partition_col} date, run string")
+    return rows.where(F.concat_ws(" ", F.col(partition_col).cast("string"), "run").isin(current)).drop("run")
+
+
 def scorecard_days(t: Tables, days: Sequence[dt.date], params: ReportParams) -> DataFrame:
     """The scorecard of every zone for the given local days (zone_name, day, api_name, ...)."""
     endpoints = zoned_endpoints(t.service_methods, t.zones)
@@ -100,7 +106,7 @@ def daily_scorecard_table(spark: SparkSession, data_dir: str, table_path: str |
     span = list(days) if days is not None else days_between(*SCORECARD_SPAN)
     maintain(spark, path, lambda group: scorecard_days(t, group, params), span, "day", rerun,
              days_per_job)
-    return spark.read.parquet(path).select(
+    return maintained(spark, path, SCORECARD_ROWS, "day").select(
         "zone_name", "day", "api_name", "p50", "p70", "p90", "error_rate", "total_requests")
 
 
@@ -126,4 +132,4 @@ def minute_points_table(spark: SparkSession, data_dir: str, table_path: str | No
     span = list(days) if days is not None else days_between(*MINUTE_SPAN)
     maintain(spark, path, lambda group: minute_points_days(t, group), span, "bucket_date", rerun,
              days_per_job)
-    return spark.read.parquet(path).drop("bucket_date")
+    return maintained(spark, path, MINUTE_ROWS, "bucket_date").drop("bucket_date")

@@ -79,3 +79,16 @@ MINUTE_POINTS = T.StructType([
     T.StructField("p75_us", T.DoubleType()),
     T.StructField("p95_us", T.DoubleType()),
 ])
+
+DAY_POINTS = T.StructType([
+    T.StructField("endpoint_id", T.StringType()),
+    T.StructField("day", T.DateType()),
+    T.StructField("api_name", T.StringType()),
+    T.StructField("requests", T.LongType()),
+    T.StructField("errors", T.LongType()),
+    T.StructField("error_rate", T.DoubleType()),
+    T.StructField("latency_count", T.LongType()),
+    T.StructField("p50_us", T.DoubleType()),
+    T.StructField("p70_us", T.DoubleType()),
+    T.StructField("p90_us", T.DoubleType()),
+])

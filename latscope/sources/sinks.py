@@ -4,16 +4,16 @@ Reports are small (one row per name or per name and day) but they still
 grow with the number of endpoints, so they are written by Spark as ordered
 part files rather than collected: after ``orderBy`` the part files are in
 key order, and reading them in name order gives the report's row order.
-Tables are Parquet, optionally partitioned; ``replace_partitions`` overwrites
-only the partitions present in the DataFrame, so rerunning one day replaces
-that day and nothing else.
+Tables are Parquet, optionally partitioned.  Reports and whole tables only go
+to paths where nothing lies yet: a writer never deletes what it finds.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from latscope.operators.materialize import fresh_path, stored
 
@@ -23,7 +23,7 @@ def save_report(df: DataFrame, path: str, fmt: str = "csv") -> None:
 
     A report with no rows is still written; CSV then holds the header only.
     """
-    writer = df.write.mode("overwrite")
+    writer = df.write
     if fmt == "csv":
         (writer.option("header", True).option("escape", '"')
          .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
@@ -34,19 +34,13 @@ def save_report(df: DataFrame, path: str, fmt: str = "csv") -> None:
 
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Overwrite a whole Parquet table."""
-    writer = df.write.mode("overwrite")
+    """Write a whole Parquet table to a new path."""
+    writer = df.write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
 
 
-def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
-    """Overwrite only the partitions of ``path`` that ``df`` has rows for."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_by).parquet(path))
-
-
 def append_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     writer = df.write.mode("append")
     if partition_by:
@@ -54,6 +48,14 @@ def append_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     writer.parquet(path)
 
 
+def read_table(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """A Parquet table by its schema; without rows if nothing was written to it yet."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    if folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder):
+        return spark.read.schema(schema).parquet(path)
+    return spark.createDataFrame([], schema)
+
+
 def written_report(report: DataFrame, path: str | None, name: str, *keys: str) -> DataFrame:
     """Work out a report once, save it as CSV in the order of ``keys`` and return its rows.
 
