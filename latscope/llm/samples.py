@@ -31,7 +31,8 @@ def per_label_sample(rows: DataFrame, label: str, key: str, per_label: int) -> D
     rows = rows.where(F.col(label).isNotNull())
     sizes = rows.groupBy(F.col(label).alias("_label")).agg(F.count(F.lit(1)).alias("_rows"))
     draw = F.pmod(F.xxhash64(F.lit("sample"), F.col(key)), F.lit(1 << 30)) / float(1 << 30)
-    return (rows.join(sizes, F.col(label) == F.col("_label"))
+    # A classifier has an output for every label, so a row for every label is smaller than any model.
+    return (rows.join(F.broadcast(sizes), F.col(label) == F.col("_label"))
             .withColumn("stands_for", F.greatest(F.lit(1.0), F.col("_rows") / float(per_label)))
             .where(draw * F.col("stands_for") < 1.0)
             .drop("_label", "_rows"))
