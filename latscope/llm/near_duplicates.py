@@ -13,8 +13,9 @@ are listed.  All members are compared with one centre instead, the member
 whose buckets are largest overall, which is the text that the others were
 edited from if it is there.  Members that the centre does not match are then
 compared with the centres of finer buckets (two sketches in common) and with
-the best one among themselves, until nothing new is linked.  Classes are the
-connected components of the verified links.
+the best one among themselves.  Members already linked with a centre are not
+compared with it again.  Classes are the connected components of the verified
+links.
 
 Equal texts are one text throughout, so copies cost nothing beyond one row
 each.  A null text is nobody's copy and forms a class of its own row.
@@ -38,7 +39,9 @@ WORDS = 5
 SIMILARITY = 0.8
 SKETCHES = 16
 MINIMA = 3
-ROUNDS = 4
+#: Rounds of comparison: how many sketches give buckets, and how far on lies the second one of finer buckets.
+#: The first sketches join the large groups, so that few of their members are left for the others.
+ROUNDS = ((1, 0), (4, 0), (SKETCHES, 0), (SKETCHES, 1), (SKETCHES, 2), (SKETCHES, 3))
 _CELLS = 1 << 21
 _SEEDS = np.random.default_rng(5).integers(1, 1 << 63, SKETCHES, dtype=np.uint64)
 _ODD, _ODD2 = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
@@ -163,35 +166,34 @@ def similar_links(texts: DataFrame) -> DataFrame:
     sizes = flat.groupBy("hash", "key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     shared = flat.join(sizes, ["hash", "key"])
     standing = shared.groupBy("id").agg(F.sum("n").alias("standing"))
-    after = [F.element_at("keys", (F.col("hash") + k) % SKETCHES + 1).alias(f"finer_{k}") for k in range(1, ROUNDS)]
+    after = [F.element_at("keys", (F.col("hash") + k) % SKETCHES + 1).alias(f"finer_{k}") for _, k in ROUNDS if k]
     members = stored(shared.join(standing, "id").join(keyed, "id").select("id", "hash", "key", "standing", *after),
                      "buckets")
     concerned = members.select("id").distinct()
     bodies = stored(texts.join(concerned, "id", "left_semi").groupBy("id").agg(F.first("text").alias("text")), "texts")
     links, tried = None, None
-    for turn in range(ROUNDS):
+    for sketches_used, finer in ROUNDS:
+        looked_at = members.where(F.col("hash") < sketches_used)
         if links is None:
-            placed = members.withColumn("root", F.col("id"))
+            placed = looked_at.withColumn("root", F.col("id"))
         else:
             roots = components(links)
-            placed = (members.join(roots.toDF("id", "found"), "id", "left")
+            placed = (looked_at.join(roots.toDF("id", "found"), "id", "left")
                       .withColumn("root", F.coalesce("found", "id")).drop("found"))
         pairs = _centre_pairs(placed, "hash", "key")
-        if turn:
+        if finer:
             # Those that missed the bucket's centre meet the best of themselves and the finer centres.
             centre = placed.groupBy("hash", "key").agg(F.max(F.struct("standing", "id", "root")).alias("centre"))
             missed = (placed.join(centre, ["hash", "key"]).where(F.col("root") != F.col("centre.root"))
                       .drop("centre"))
             pairs = (pairs.union(_centre_pairs(missed, "hash", "key"))
-                     .union(_centre_pairs(placed, "hash", "key", f"finer_{turn}")))
+                     .union(_centre_pairs(placed, "hash", "key", f"finer_{finer}")))
         pairs = pairs.distinct()
         if tried is not None:
             pairs = pairs.join(tried, ["a", "b"], "left_anti")
         pairs = stored(pairs, "candidates")
         new = stored(verified(pairs, bodies), "links")
         links = new if links is None else links.union(new)
-        if new.isEmpty():
-            break
         tried = pairs if tried is None else tried.union(pairs)
     return links
 
