@@ -13,9 +13,9 @@ are listed.  All members are compared with one centre instead, the member
 whose buckets are largest overall, which is the text that the others were
 edited from if it is there.  Members that the centre does not match are then
 compared with the centres of finer buckets (two sketches in common) and with
-the best one among themselves.  Members already linked with a centre are not
-compared with it again.  Classes are the connected components of the verified
-links.
+the best one among themselves, until nothing new is linked.  Members already
+linked with a centre are not compared with it again.  Classes are the connected
+components of the verified links.
 
 Equal texts are one text throughout, so copies cost nothing beyond one row
 each.  A null text is nobody's copy and forms a class of its own row.
@@ -180,13 +180,14 @@ def similar_links(texts: DataFrame) -> DataFrame:
             roots = components(links)
             placed = (looked_at.join(roots.toDF("id", "found"), "id", "left")
                       .withColumn("root", F.coalesce("found", "id")).drop("found"))
-        pairs = _centre_pairs(placed, "hash", "key")
-        if finer:
-            # Those that missed the bucket's centre meet the best of themselves and the finer centres.
+        if not finer:
+            pairs = _centre_pairs(placed, "hash", "key")
+        else:
+            # All have met their centre; those that missed it meet the best of themselves and finer centres.
             centre = placed.groupBy("hash", "key").agg(F.max(F.struct("standing", "id", "root")).alias("centre"))
             missed = (placed.join(centre, ["hash", "key"]).where(F.col("root") != F.col("centre.root"))
                       .drop("centre"))
-            pairs = (pairs.union(_centre_pairs(missed, "hash", "key"))
+            pairs = (_centre_pairs(missed, "hash", "key")
                      .union(_centre_pairs(placed, "hash", "key", f"finer_{finer}")))
         pairs = pairs.distinct()
         if tried is not None:
@@ -195,6 +196,8 @@ def similar_links(texts: DataFrame) -> DataFrame:
         new = stored(verified(pairs, bodies), "links")
         links = new if links is None else links.union(new)
         tried = pairs if tried is None else tried.union(pairs)
+        if finer and new.isEmpty():
+            break
     return links
 
 
