@@ -40,7 +40,8 @@ FORMS = {
              r"|(?<![\w+])\+\d{8,15}(?!\w)",
 }
 _ANY = re.compile("|".join(f"(?P<{name}>{form})" for name, form in FORMS.items()), re.ASCII)
-_HINT = re.compile(r"\d\d|@|=")
+#: Every value of every form holds one of these; texts without any are passed over quickly.
+_HINTS = [re.compile(hint) for hint in (r"\d\.?\d", "@", "=", "AKIA", r"\b[0-9a-fA-F]{40}")]
 
 
 class Permutation:
@@ -159,7 +160,7 @@ def pseudonym(kind: str, value: str, use: Permutation, back: bool = False) -> st
 
 def replace_text(text: str, use: Permutation) -> tuple[str, int]:
     """The text with pseudonyms, and how many values were replaced."""
-    if not _HINT.search(text):
+    if not any(hint.search(text) for hint in _HINTS):
         return text, 0
     n = 0
 
