@@ -8,13 +8,13 @@ keeps the order matches 80 % of their shingles:
 
 Candidates come from order MinHash: each of ``SKETCHES`` hash functions picks
 the ``MINIMA`` least labelled shingles and keeps them in text order; texts
-with the same picks in the same order share a bucket.  In a bucket no pairs
-are listed.  All members are compared with one centre instead, the member
-whose buckets are largest overall, which is the text that the others were
-edited from if it is there.  Members that the centre does not match are then
-compared with the centres of finer buckets (two sketches in common) and with
-the best one among themselves, until nothing new is linked.  Members already
-linked with a centre are not compared with it again.  Classes are the connected
+with the same picks in the same order share a bucket.  All members of a bucket
+are first compared with one centre, the member whose buckets are largest
+overall, which is the text that the others were edited from if it is there.
+That joins large groups without listing their pairs.  Then every pair of a
+bucket that is still in two components is looked at: shingle counts rule out
+most pairs that cannot be similar enough, and the others are aligned.  So all
+near duplicates that share a bucket end up linked.  Classes are the connected
 components of the verified links.
 
 Equal texts are one text throughout, so copies cost nothing beyond one row
@@ -39,9 +39,13 @@ WORDS = 5
 SIMILARITY = 0.8
 SKETCHES = 16
 MINIMA = 3
-#: Rounds of comparison: how many sketches give buckets, and how far on lies the second one of finer buckets.
+#: How many sketches give the buckets of each round of comparison with centres.
 #: The first sketches join the large groups, so that few of their members are left for the others.
-ROUNDS = ((1, 0), (4, 0), (SKETCHES, 0), (SKETCHES, 1), (SKETCHES, 2), (SKETCHES, 3))
+ROUNDS = (1, 4, SKETCHES)
+#: Shingles are counted in so many cells.
+CELLS = 256
+#: Buckets are compared in blocks of about so many members.
+BLOCK = 256
 _CELLS = 1 << 21
 _SEEDS = np.random.default_rng(5).integers(1, 1 << 63, SKETCHES, dtype=np.uint64)
 _ODD, _ODD2 = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
@@ -158,6 +162,60 @@ def _centre_pairs(members: DataFrame, *bucket: str) -> DataFrame:
             .select(F.col("id").alias("a"), F.col("centre.id").alias("b")))
 
 
+def profiles(texts: DataFrame) -> DataFrame:
+    """(id, length, profile) of each text: its number of shingles, and how many fall into each of ``CELLS`` cells."""
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = [shingles(t) for t in batch["text"]]
+            cells = [np.bincount((f % np.uint64(CELLS)).astype(int), minlength=CELLS) for f in found]
+            yield pd.DataFrame({"id": batch["id"], "length": [len(f) for f in found],
+                                "profile": [np.minimum(c, 255).astype(np.uint8).tobytes() for c in cells]})
+
+    return texts.mapInPandas(count, "id string, length long, profile binary")
+
+
+def _possible_pairs(block: pd.DataFrame) -> pd.DataFrame:
+    """Pairs of different components in a block whose shingle counts allow them to be similar enough.
+
+    Similar texts have at most a ninth of their joint shingles unmatched, and
+    the profiles differ by no more than the unmatched shingles.
+    """
+    ids, roots, lengths = (block[c].to_numpy() for c in ("id", "root", "length"))
+    counts = np.frombuffer(b"".join(block["profile"]), np.uint8).reshape(-1, CELLS).astype(np.int16)
+    left = np.flatnonzero(block["slot"] == block["low"])
+    right = np.flatnonzero(block["slot"] == block["high"])
+    a, b = [], []
+    for i in left:
+        most = (1 - SIMILARITY) / (1 + SIMILARITY) * (lengths[i] + lengths[right]) + 1e-6
+        at = np.abs(lengths[right] - lengths[i]) <= most
+        at &= roots[right] != roots[i]
+        others, most = right[at], most[at]
+        others = others[np.abs(counts[others] - counts[i]).sum(1) <= most]
+        a += [ids[i]] * len(others)
+        b += list(ids[others])
+    pairs = pd.DataFrame({"a": a, "b": b}, dtype=object)
+    return pd.DataFrame({"a": pairs.min(axis=1), "b": pairs.max(axis=1)}, dtype=object).drop_duplicates()
+
+
+def _open_pairs(members: DataFrame, bodies: DataFrame) -> DataFrame:
+    """All pairs (a, b) of a bucket that are in two components and may be similar enough.
+
+    Large buckets are cut into slots, and every two slots are compared in a
+    task of their own.  In a bucket of two, one is the centre of the other.
+    """
+    still_open = (members.groupBy("hash", "key")
+                  .agg(F.count(F.lit(1)).alias("n"), F.min("root").alias("least"), F.max("root").alias("most"))
+                  .where("n > 2 and least < most")
+                  .select("hash", "key", F.ceil(F.col("n") / BLOCK).cast("int").alias("slots")))
+    placed = members.select("id", "hash", "key", "root").join(still_open, ["hash", "key"])
+    counted = profiles(bodies.join(placed.select("id").distinct(), "id", "left_semi"))
+    slot, other = F.pmod(F.xxhash64("id"), F.col("slots")).cast("int"), F.explode(F.sequence(F.lit(0), F.col("slots") - 1))
+    return (placed.withColumn("slot", slot).withColumn("other", other)
+            .withColumns({"low": F.least("slot", "other"), "high": F.greatest("slot", "other")})
+            .join(counted, "id")
+            .groupBy("hash", "key", "low", "high").applyInPandas(_possible_pairs, "a string, b string").distinct())
+
+
 def similar_links(texts: DataFrame) -> DataFrame:
     """Verified links (a, b) that connect all near duplicates among (id, text)."""
     # Copies of a text are dropped where they lie; the keys of the others follow the text's id.
@@ -166,39 +224,27 @@ def similar_links(texts: DataFrame) -> DataFrame:
     sizes = flat.groupBy("hash", "key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     shared = flat.join(sizes, ["hash", "key"])
     standing = shared.groupBy("id").agg(F.sum("n").alias("standing"))
-    after = [F.element_at("keys", (F.col("hash") + k) % SKETCHES + 1).alias(f"finer_{k}") for _, k in ROUNDS if k]
-    members = stored(shared.join(standing, "id").join(keyed, "id").select("id", "hash", "key", "standing", *after),
-                     "buckets")
+    members = stored(shared.join(standing, "id").select("id", "hash", "key", "standing"), "buckets")
     concerned = members.select("id").distinct()
     bodies = stored(texts.join(concerned, "id", "left_semi").groupBy("id").agg(F.first("text").alias("text")), "texts")
+
+    def rooted(links: DataFrame) -> DataFrame:
+        return (members.join(components(links).toDF("id", "found"), "id", "left")
+                .withColumn("root", F.coalesce("found", "id")).drop("found"))
+
     links, tried = None, None
-    for sketches_used, finer in ROUNDS:
-        looked_at = members.where(F.col("hash") < sketches_used)
-        if links is None:
-            placed = looked_at.withColumn("root", F.col("id"))
-        else:
-            roots = components(links)
-            placed = (looked_at.join(roots.toDF("id", "found"), "id", "left")
-                      .withColumn("root", F.coalesce("found", "id")).drop("found"))
-        if not finer:
-            pairs = _centre_pairs(placed, "hash", "key")
-        else:
-            # All have met their centre; those that missed it meet the best of themselves and finer centres.
-            centre = placed.groupBy("hash", "key").agg(F.max(F.struct("standing", "id", "root")).alias("centre"))
-            missed = (placed.join(centre, ["hash", "key"]).where(F.col("root") != F.col("centre.root"))
-                      .drop("centre"))
-            pairs = (_centre_pairs(missed, "hash", "key")
-                     .union(_centre_pairs(placed, "hash", "key", f"finer_{finer}")))
-        pairs = pairs.distinct()
+    for sketches_used in ROUNDS:
+        placed = members.withColumn("root", F.col("id")) if links is None else rooted(links)
+        pairs = _centre_pairs(placed.where(F.col("hash") < sketches_used), "hash", "key").distinct()
         if tried is not None:
             pairs = pairs.join(tried, ["a", "b"], "left_anti")
         pairs = stored(pairs, "candidates")
         new = stored(verified(pairs, bodies), "links")
         links = new if links is None else links.union(new)
         tried = pairs if tried is None else tried.union(pairs)
-        if finer and new.isEmpty():
-            break
-    return links
+    met = tried.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    rest = stored(_open_pairs(rooted(links), bodies).join(met, ["a", "b"], "left_anti"), "candidates")
+    return links.union(stored(verified(rest, bodies), "links"))
 
 
 def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
