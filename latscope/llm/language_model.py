@@ -8,8 +8,9 @@ word's probability.  All other words share one more class, in which a word's
 probability follows its count in the training documents, so the model spreads
 its probability over exactly the training words and one unseen word.
 
-The network learns by truncated backpropagation in numpy from a bounded sample
-of documents.  Scoring carries its state from window to window, so a document
+The network learns from all training documents by truncated backpropagation in
+numpy: in each pass, every task starts from the same weights and learns from
+its own documents, and the weights of the tasks are averaged.  Scoring carries its state from window to window, so a document
 of any length is read from start to end.  Word counts come from all training
 documents: those of the most frequent words travel with the tasks, all others
 are joined to the documents' remaining words.
@@ -36,6 +37,10 @@ FREQUENT = 50_000
 STATE = 32
 WINDOW = 32
 LANES = 256
+STREAM = 1 << 19  # tokens that are learned in one go
+TASK = 1 << 20  # tokens that a task learns from at least, if there are as many
+PASSES = 2
+BLOCKS = 64
 END = "\n"  # no word contains white space
 
 
@@ -68,6 +73,9 @@ class RecurrentModel:
                    np.log(np.append(by_class.sum(1), others) + 1).astype(np.float32), draw(n, STATE, CLASS) * 0,
                    (np.log(by_class + 1) + rare).astype(np.float32))
 
+    def weights(self) -> list[np.ndarray]:
+        return [self.inputs, self.recurrent, self.classes, self.class_bias, self.words, self.word_bias]
+
     @property
     def other(self) -> int:
         return len(self.words) * CLASS
@@ -142,52 +150,100 @@ class RecurrentModel:
         return total
 
 
-def train(documents: list[np.ndarray], counts: np.ndarray, others: float, end: int, epochs: int = 2,
-          lanes: int = 64, steps: int = 20, rate: float = 0.01, seed: int = 11) -> RecurrentModel:
-    """Truncated backpropagation over ``steps`` tokens, with Adam.
+def streams(documents: Iterator[np.ndarray], rng: np.random.Generator) -> Iterator[np.ndarray]:
+    """The documents one after the other, in shuffled runs of about ``STREAM`` tokens."""
+    held, size = [], 0
+    for document in documents:
+        held.append(document)
+        size += len(document)
+        if size >= STREAM:
+            yield np.concatenate([held[i] for i in rng.permutation(len(held))])
+            held, size = [], 0
+    if held:
+        yield np.concatenate([held[i] for i in rng.permutation(len(held))])
+
+
+def learn(model: RecurrentModel, documents: Iterator[np.ndarray], end: int, lanes: int = 64, steps: int = 20,
+          rate: float = 0.01, seed: int = 11) -> int:
+    """Truncated backpropagation over ``steps`` tokens, with Adam; returns the number of tokens.
 
     The documents follow each other in ``lanes`` parallel streams; the state
-    starts anew with each document.
+    starts anew with each document.  What doesn't fill the lanes is learned in
+    shorter ones.
     """
-    rng = np.random.default_rng(seed)
-    model = RecurrentModel.fresh(counts, others, rng)
-    params = [model.inputs, model.recurrent, model.classes, model.class_bias, model.words, model.word_bias]
+    params, tokens, turn = model.weights(), 0, 0
     first, second = [np.zeros_like(p) for p in params], [np.zeros_like(p) for p in params]
-    turn = 0
-    for _ in range(epochs):
-        order = rng.permutation(len(documents))
-        stream = np.concatenate([documents[i] for i in order]) if len(order) else np.zeros(0, int)
-        streams = stream[:len(stream) // lanes * lanes].reshape(lanes, -1).T
-        state, previous = np.zeros((lanes, STATE), np.float32), np.full(lanes, end)
-        for start in range(0, len(streams) - steps + 1, steps):
-            ids = streams[start:start + steps]
-            kept, states = [], []
-            for t in range(steps):
-                state = state * (previous != end)[:, None].astype(np.float32)
-                new, gate, candidate = model.step(previous, state)
-                kept.append((previous, state, gate, candidate))
-                state, previous = new, ids[t]
-                states.append(new)
-            outer: list[np.ndarray] = []
-            model.log_probabilities(np.concatenate(states), ids.reshape(-1), outer)
-            back = outer[0].reshape(steps, lanes, STATE)
-            into, recurrent = np.zeros_like(model.inputs), np.zeros_like(model.recurrent)
-            later = np.zeros((lanes, STATE), np.float32)
-            for t in reversed(range(steps)):
-                word, old, gate, candidate = kept[t]
-                wanted = back[t] + later
-                both = np.concatenate([wanted * (candidate - old) * gate * (1 - gate),
-                                       wanted * gate * (1 - candidate ** 2)], 1)
-                np.add.at(into, word, both)
-                recurrent += old.T @ both
-                later = (wanted * (1 - gate) + both @ model.recurrent.T) * (word != end)[:, None]
-            turn += 1
-            for p, g, m, v in zip(params, [into, recurrent, *outer[1:]], first, second):
-                g = g / ids.size
-                m += 0.1 * (g - m)
-                v += 0.01 * (g * g - v)
-                p -= rate * (m / (1 - 0.9 ** turn)) / (np.sqrt(v / (1 - 0.99 ** turn)) + 1e-7)
-    return model
+    for stream in streams(documents, np.random.default_rng(seed)):
+        tokens += len(stream)
+        whole, short = len(stream) // (lanes * steps) * lanes * steps, len(stream) // steps * steps
+        for part in (stream[:whole].reshape(lanes, -1).T, stream[whole:short].reshape(-1, steps).T,
+                     stream[short:].reshape(-1, 1)):
+            width = part.shape[1]
+            state, previous = np.zeros((width, STATE), np.float32), np.full(width, end)
+            for start in range(0, len(part) if width else 0, steps):
+                ids = part[start:start + steps]
+                kept, states = [], []
+                for t in range(len(ids)):
+                    state = state * (previous != end)[:, None].astype(np.float32)
+                    new, gate, candidate = model.step(previous, state)
+                    kept.append((previous, state, gate, candidate))
+                    state, previous = new, ids[t]
+                    states.append(new)
+                outer: list[np.ndarray] = []
+                model.log_probabilities(np.concatenate(states), ids.reshape(-1), outer)
+                back = outer[0].reshape(len(ids), width, STATE)
+                into, recurrent = np.zeros_like(model.inputs), np.zeros_like(model.recurrent)
+                later = np.zeros((width, STATE), np.float32)
+                for t in reversed(range(len(ids))):
+                    word, old, gate, candidate = kept[t]
+                    wanted = back[t] + later
+                    both = np.concatenate([wanted * (candidate - old) * gate * (1 - gate),
+                                           wanted * gate * (1 - candidate ** 2)], 1)
+                    np.add.at(into, word, both)
+                    recurrent += old.T @ both
+                    later = (wanted * (1 - gate) + both @ model.recurrent.T) * (word != end)[:, None]
+                turn += 1
+                for p, g, m, v in zip(params, [into, recurrent, *outer[1:]], first, second):
+                    g = g / (lanes * steps)  # every token weighs the same
+                    m += 0.1 * (g - m)
+                    v += 0.01 * (g * g - v)
+                    p -= rate * (m / (1 - 0.9 ** turn)) / (np.sqrt(v / (1 - 0.99 ** turn)) + 1e-7)
+    return tokens
+
+
+def learn_everywhere(model: RecurrentModel, texts: DataFrame, known: dict[bytes, int], inside: int,
+                     tokens: int) -> None:
+    """One pass over all of ``texts`` (text) in Spark tasks; the model gets the mean of their weights."""
+    shared = texts.sparkSession.sparkContext.broadcast((known, model))
+
+    def learned(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        known, start = shared.value
+        own = RecurrentModel(*[w.copy() for w in start.weights()])
+
+        def ids(text: str | None) -> np.ndarray:
+            found = np.array([*(known.get(w, -1) for w in words_of(text)), 0])
+            return np.where((found < 0) | (found >= inside), own.other, found)
+
+        n = learn(own, (ids(text) for batch in batches for text in batch["text"]), 0)
+        if n:
+            parts = np.array_split(np.concatenate([w.ravel() for w in own.weights()]), BLOCKS)
+            yield pd.DataFrame({"block": range(BLOCKS), "n": n, "part": [p.tobytes() for p in parts]})
+
+    def mean(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sums, sizes = {}, Counter()
+        for batch in batches:
+            for block, n, part in zip(batch["block"], batch["n"], batch["part"]):
+                sums[block] = sums.get(block, 0) + n * np.frombuffer(part, np.float32).astype(float)
+                sizes[block] += n
+        yield pd.DataFrame({"block": list(sums), "part": [(v / sizes[k]).astype(np.float32).tobytes()
+                                                          for k, v in sums.items()]})
+
+    found = (texts.coalesce(max(1, tokens // TASK)).mapInPandas(learned, "block int, n long, part binary")
+             .repartition("block").mapInPandas(mean, "block int, part binary").collect())
+    if found:
+        flat = np.frombuffer(b"".join(bytes(r["part"]) for r in sorted(found, key=lambda r: r["block"])), np.float32)
+        for w in model.weights():
+            w[...], flat = flat[:w.size].reshape(w.shape), flat[w.size:]
 
 
 def word_counts(texts: DataFrame) -> DataFrame:
@@ -210,12 +266,11 @@ def word_counts(texts: DataFrame) -> DataFrame:
     return texts.select("text").mapInPandas(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def score_documents(docs: DataFrame, learn_from: str, doc_id: str = "doc_id", text: str = "text",
-                    sample: int = 1500, longest: int = 20_000) -> DataFrame:
+def score_documents(docs: DataFrame, learn_from: str, doc_id: str = "doc_id",
+                    text: str = "text") -> DataFrame:
     """Score every document with a model learned from those where ``learn_from`` is true.
 
-    The network sees about ``sample`` of them, none longer than ``longest``
-    characters; all counts cover all of them.  Returns doc_id, ``learn_from``,
+    Returns doc_id, ``learn_from``,
     n_tokens, n_known (tokens that occur in training), train_tokens,
     base_score (log10 probability by smoothed word counts) and score (by the
     model).  A null text is empty.
@@ -231,18 +286,9 @@ def score_documents(docs: DataFrame, learn_from: str, doc_id: str = "doc_id", te
     rest_tokens, rest_words = size["tokens"] - n[:inside].sum(), max(0, size["words"] - inside)
     other = -(-inside // CLASS) * CLASS
 
-    def to_ids(found: np.ndarray) -> np.ndarray:
-        return np.where((found < 0) | (found >= inside), other, found)
-
-    def look_up(words: list[bytes]) -> np.ndarray:
-        return np.append(np.fromiter(map(known.get, words, repeat(-1)), int, len(words)), 0)
-
-    n_learned = max(1, rows.where("learn").count())
-    draw = F.pmod(F.xxhash64(F.lit("model"), "doc_id"), F.lit(1 << 30)) / float(1 << 30)
-    chosen = rows.where(F.col("learn") & (F.coalesce(F.length("text"), F.lit(0)) <= longest)
-                        & (draw < sample / n_learned)).select("text").toPandas()["text"]
-    model = train([to_ids(look_up(words_of(t))) for t in sorted(t or "" for t in chosen)], n[:inside],
-                  rest_tokens, 0)
+    model = RecurrentModel.fresh(n[:inside], rest_tokens, np.random.default_rng(11))
+    for _ in range(PASSES):
+        learn_everywhere(model, rows.where("learn").select("text"), known, inside, size["tokens"])
     shared = docs.sparkSession.sparkContext.broadcast((known, np.log10(n + 1), model))
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
