@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from latscope.llm import (
+    byte_pairs,
     language_id,
     language_model,
     mixing,
@@ -99,3 +100,12 @@ def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = language_model.score_documents(docs, "learned_from")
     return scored.select("doc_id", (~F.col("learned_from")).alias("held_out"), "n_tokens", "n_known",
                          "train_tokens", "base_score", "score")
+
+
+def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of every document's token ids and of the bytes they decode to."""
+    docs, vocabulary = table(spark, data_dir, "documents"), vocabulary_path()
+    coded = docs.select("doc_id", byte_pairs.encoded("text", vocabulary).alias("tokens"))
+    return coded.select("doc_id", byte_pairs.token_count(F.col("tokens")).alias("n_tokens"),
+                        F.sha2("tokens.ids", 256).alias("ids_sha256"),
+                        F.sha2(byte_pairs.decoded(F.col("tokens"), vocabulary), 256).alias("decoded_sha256"))
