@@ -20,6 +20,7 @@ from latscope.llm import (
     packing,
     pseudonyms,
     syncmers,
+    token_alignment,
     toxicity,
 )
 from latscope.llm.samples import held_out
@@ -109,3 +110,9 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return coded.select("doc_id", byte_pairs.token_count(F.col("tokens")).alias("n_tokens"),
                         F.sha2("tokens.ids", 256).alias("ids_sha256"),
                         F.sha2(byte_pairs.decoded(F.col("tokens"), vocabulary), 256).alias("decoded_sha256"))
+
+
+def token_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies cover every document, and how common their links are."""
+    return token_alignment.alignment_report(table(spark, data_dir, "documents"), vocabulary_path(),
+                                            vocabulary_path("piece_bpe_32k.model"))
