@@ -32,7 +32,8 @@ from pyspark.sql import functions as F
 BREAK = "\ud800"
 _IDS = np.dtype("<u4")
 _BATCH_CHARS = 1 << 20
-_KEPT_PIECES = 400_000
+_KEPT_PIECES = 300_000
+_DECODED_ROWS = 500
 _LONG_PIECE = 300
 _NO_TOKEN = 1 << 32
 
@@ -265,15 +266,16 @@ def in_parts(texts: Sequence[str]) -> Iterator[list[str]]:
 def encoded(text: str | Column, vocabulary: str) -> Column:
     """A struct of a text's ``ids`` and their ``ends``, the byte offsets at which they end.
 
-    Both are binary: little-endian unsigned numbers of 32 and 64 bits.
+    Both are binary: little-endian unsigned numbers of 32 bits.
     ``vocabulary`` is the path of a file with a base64 token and its rank in each line.
     """
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         use = codec(vocabulary)
         for texts in batches:
-            rows = [(ids.tobytes(), use.ends(ids).astype("<u8").tobytes())
-                    for part in in_parts(["" if t is None else t for t in texts]) for ids in use.encode(part)]
-            yield pd.DataFrame(rows, columns=["ids", "ends"])
+            for part in in_parts(["" if t is None else t for t in texts]):
+                found = list(use.encode(part))
+                yield pd.DataFrame({"ids": [ids.tobytes() for ids in found],
+                                    "ends": [use.ends(ids).astype(_IDS).tobytes() for ids in found]})
 
     encode.__annotations__ = {"batches": Iterator[pd.Series], "return": Iterator[pd.DataFrame]}
     return F.pandas_udf(encode, "ids binary, ends binary")(F.col(text) if isinstance(text, str) else text)
@@ -284,8 +286,10 @@ def decoded(tokens: Column, vocabulary: str) -> Column:
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.Series]:
         use = codec(vocabulary)
         for rows in batches:
-            yield pd.Series([use.decode(np.frombuffer(i, _IDS), np.frombuffer(e, "<u8").astype(np.int64))
-                             for i, e in zip(rows["ids"], rows["ends"])], dtype=object)
+            for first in range(0, len(rows), _DECODED_ROWS):
+                part = rows[first:first + _DECODED_ROWS]
+                yield pd.Series([use.decode(np.frombuffer(i, _IDS), np.frombuffer(e, _IDS).astype(np.int64))
+                                 for i, e in zip(part["ids"], part["ends"])], dtype=object)
 
     decode.__annotations__ = {"batches": Iterator[pd.DataFrame], "return": Iterator[pd.Series]}
     return F.pandas_udf(decode, "binary")(tokens)

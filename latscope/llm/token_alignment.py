@@ -24,6 +24,7 @@ So a pair costs one row for each block that has it, however many documents link
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
 from hashlib import sha256
@@ -37,23 +38,24 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from latscope.llm.byte_pairs import codec
+from latscope.llm.tokens import encoder
 from latscope.operators.materialize import stored
 
 _WORD = re.compile(r"\s*\S+(?:[^\S \n]\s*\S*)*|\s+")
 _BLOCK_CHARS = 1 << 22
-_KEPT_WORDS = 300_000
+_KEPT_WORDS = 400_000
 _NUMBER = np.dtype("<u4")
 
 Group = tuple[Sequence[int], Sequence[int]]
 
 
-def slices(a_ends: Sequence[int], b_ends: Sequence[int]) -> Iterator[tuple[slice, slice]]:
-    """Cut two token lists wherever both have a token end at the same offset."""
-    a_index = {end: i for i, end in enumerate(a_ends, 1)}
-    b_index = {end: i for i, end in enumerate(b_ends, 1)}
-    for before, end in pairwise([0, *sorted(a_index.keys() & b_index.keys())]):
-        yield slice(a_index.get(before, 0), a_index[end]), slice(b_index.get(before, 0), b_index[end])
+def slices(a_ends: Sequence[int], b_ends: Sequence[int]) -> Iterator[tuple[int, int, int, int]]:
+    """Where each group begins and ends in both lists, cut wherever both have a token end at the same offset."""
+    a_index = dict(zip(a_ends, range(1, len(a_ends) + 1)))
+    b_index = dict(zip(b_ends, range(1, len(b_ends) + 1)))
+    i = j = 0
+    for end in sorted(a_index.keys() & b_index.keys()):
+        yield i, (i := a_index[end]), j, (j := b_index[end])
 
 
 def links(a_ends: Sequence[int], b_ends: Sequence[int]) -> Iterator[tuple[int, int]]:
@@ -68,14 +70,20 @@ def links(a_ends: Sequence[int], b_ends: Sequence[int]) -> Iterator[tuple[int, i
 
 
 class Aligned(NamedTuple):
-    """The groups of a word, and its links as numbers a * 2^32 + b."""
+    """A word's groups, written "a1,a2|b1;a3|b2,b3", its sizes, and its links.
+
+    Links are numbers a * 2^32 + b of 64 bits, kept as bytes to save memory.
+    """
 
-    groups: list[Group]
-    links: list[int]
+    text: str
+    sizes: tuple[int, int, int]     # tokens of A, of B, groups
+    links: bytes
 
     @property
-    def text(self) -> str:
-        return ";".join(f"{','.join(map(str, a))}|{','.join(map(str, b))}" for a, b in self.groups)
+    def groups(self) -> Iterator[Group]:
+        for group in self.text.split(";"):
+            a, b = ([int(i) for i in ids.split(",")] for ids in group.split("|"))
+            yield a, b
 
 
 class Aligner(dict):
@@ -85,35 +93,43 @@ class Aligner(dict):
         from sentencepiece import SentencePieceProcessor
 
         super().__init__()
-        self.a, self.b = codec(a_path), SentencePieceProcessor(model_file=b_path)
+        self.a, self.b = encoder(a_path), SentencePieceProcessor(model_file=b_path)
         pieces = [self.b.id_to_piece(i).replace("▁", " ") for i in range(self.b.get_piece_size())]
         if any("\n" in p or " " in p.lstrip(" ") for p in pieces):
             raise ValueError(f"{b_path} has pieces that reach over the end of a word")
         self.b_bytes = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.encode() for i, p in enumerate(pieces)]
 
-    def __missing__(self, word: str) -> Aligned | None:
-        if len(self) >= _KEPT_WORDS:
+    def learn(self, words: Sequence[str]) -> None:
+        """Align the words that are new; afterwards all of them are known."""
+        new = list(dict.fromkeys(w for w in words if w not in self))
+        if new and len(self) + len(new) > _KEPT_WORDS:
             self.clear()
-        found = self[word] = self.align(word)
-        return found
+            new = list(dict.fromkeys(words))
+        # a line end never joins a word, nor the space that the library puts before it
+        for word, b_ids in zip(new, self.b.encode(["\n" + w for w in new], num_threads=1)):
+            self[word] = self.align(word, b_ids[2:])
 
-    def align(self, word: str) -> Aligned | None:
-        (a_ids,) = self.a.encode([word])
-        b_ids = self.b.encode("\n" + word)[2:]      # a line end never joins a word, nor the space put before it
-        b_tokens = [self.b_bytes[i] for i in b_ids]
+    def align(self, word: str, b_ids: list[int]) -> Aligned | None:
+        a_ids, b_tokens = self.a.ids(word), [self.b_bytes[i] for i in b_ids]
         if b"".join(b_tokens) != word.encode():
             return None
-        a_ids, a_ends, b_ends = a_ids.tolist(), self.a.ends(a_ids).tolist(), list(accumulate(map(len, b_tokens)))
-        groups, pairs = [], []
-        for a, b in slices(a_ends, b_ends):
-            groups.append((a_ids[a], b_ids[b]))
-            pairs += [a_ids[a][i] << 32 | b_ids[b][j] for i, j in links(a_ends[a], b_ends[b])]
-        return Aligned(groups, pairs)
+        a_ends, b_ends = list(accumulate(map(self.a.lengths.__getitem__, a_ids))), list(accumulate(map(len, b_tokens)))
+        groups, pairs = [], array("q")
+        for i, i_end, j, j_end in slices(a_ends, b_ends):
+            if i_end - i == j_end - j == 1:
+                groups.append(f"{a_ids[i]}|{b_ids[j]}")
+                pairs.append(a_ids[i] << 32 | b_ids[j])
+                continue
+            some, others = a_ids[i:i_end], b_ids[j:j_end]
+            groups.append(f"{','.join(map(str, some))}|{','.join(map(str, others))}")
+            pairs.extend(some[k] << 32 | others[m] for k, m in links(a_ends[i:i_end], b_ends[j:j_end]))
+        return Aligned(";".join(groups), (len(a_ids), len(b_ids), len(groups)), pairs.tobytes())
 
     def words(self, text: str | None) -> list[str]:
-        """The text's words, a space before the first; none if the text can't be aligned."""
+        """The text's words, a space before the first, all known now; none if the text can't be aligned."""
         found = _WORD.findall(" " + text) if text else []
-        return [] if any(self[w] is None for w in found) else found
+        self.learn(found)
+        return [] if None in map(self.__getitem__, found) else found
 
 
 @lru_cache(maxsize=1)
@@ -138,46 +154,38 @@ def aligned(text: str | Column, a_path: str, b_path: str) -> Column:
         F.col(text) if isinstance(text, str) else text)
 
 
-class Block:
-    """Aligned documents whose links are numbers of a common list of pairs."""
+class Block(dict):
+    """Aligned documents whose words and links are numbered; maps words to their numbers."""
 
     def __init__(self, use: Aligner):
+        super().__init__()
         self.use = use
-        self.numbers: dict[str, int] = {}           # of the words
-        self.groups: list[str] = []
-        self.sizes: list[tuple[int, int, int]] = []
-        self.links: list[list[int]] = []
-        self.docs: list[tuple] = []
-        self.words: list[np.ndarray] = []
+        self.words: list[Aligned] = []
+        self.docs: list[tuple[int | None, str]] = []    # id, digest
+        self.texts: list[np.ndarray] = []
         self.chars = 0
 
+    def __missing__(self, word: str) -> int:
+        number = self[word] = len(self.words)
+        self.words.append(self.use[word])
+        return number
+
     def add(self, doc_id: int | None, text: str | None) -> None:
-        numbers = []
-        for word in self.use.words(text):
-            number = self.numbers.get(word)
-            if number is None:
-                found = self.use[word]
-                number = self.numbers[word] = len(self.groups)
-                self.groups.append(found.text)
-                self.sizes.append((sum(len(a) for a, _ in found.groups), sum(len(b) for _, b in found.groups),
-                                   len(found.groups)))
-                self.links.append(found.links)
-            numbers.append(number)
-        digest = sha256(";".join(map(self.groups.__getitem__, numbers)).encode()).hexdigest() if numbers else ""
+        numbers = list(map(self.__getitem__, self.use.words(text)))
+        digest = sha256(";".join([self.words[n].text for n in numbers]).encode()).hexdigest() if numbers else ""
         self.docs.append((doc_id, digest))
-        self.words.append(np.array(numbers, np.int64))
+        self.texts.append(np.array(numbers, np.int64))
         self.chars += len(text or "")
 
     def rows(self, name: int) -> Iterator[pa.RecordBatch]:
         """A row for each document, then one for each pair of ids."""
-        doc = np.repeat(np.arange(len(self.docs)), [len(w) for w in self.words])
-        word = np.concatenate(self.words)
-        sizes = np.array(self.sizes, np.int64).reshape(-1, 3)
+        doc, word = np.repeat(np.arange(len(self.docs)), [len(t) for t in self.texts]), np.concatenate(self.texts)
+        sizes = np.array([w.sizes for w in self.words], np.int64).reshape(-1, 3)
         totals = [np.bincount(doc, sizes[word, k], len(self.docs)).astype(np.int64) for k in range(3)]
         used, times = np.unique(doc * (len(sizes) + 1) + word, return_counts=True)
         doc, word = np.divmod(used, len(sizes) + 1)
-        each = np.array([len(own) for own in self.links], np.int64)
-        pairs, numbers = np.unique(np.array([p for own in self.links for p in own], np.int64), return_inverse=True)
+        each = np.array([len(w.links) // 8 for w in self.words], np.int64)
+        pairs, numbers = np.unique(np.frombuffer(b"".join(w.links for w in self.words), np.int64), return_inverse=True)
         first, counts = (np.cumsum(each) - each)[word], each[word]
         link = numbers[np.repeat(first - (np.cumsum(counts) - counts), counts) + np.arange(counts.sum())]
         doc, times = np.repeat(doc, counts), np.repeat(times, counts)

@@ -25,13 +25,18 @@ class TextEncoder:
         self._any, self._plain = (
             tiktoken.Encoding("byte_bpe", pat_str=p, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
             for p in (PATTERN, PLAIN_PATTERN))
+        #: The number of bytes of each token.
+        self.lengths = {rank: len(token) for token, rank in ranks.items()}
+
+    def ids(self, text: str) -> list[int]:
+        return (self._any if _WHITE_RUN.search(text) else self._plain)(text)
 
     def encode(self, text: str) -> bytes:
         """The ids of a text as little-endian unsigned 32-bit numbers.
 
         Strings of special tokens are ordinary text.
         """
-        ids = array("I", (self._any if _WHITE_RUN.search(text) else self._plain)(text))
+        ids = array("I", self.ids(text))
         if sys.byteorder == "big":
             ids.byteswap()
         return ids.tobytes()

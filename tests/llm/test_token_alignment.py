@@ -11,6 +11,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from latscope.llm import token_alignment
+from latscope.llm.byte_pairs import codec
 from latscope.llm.tokens import vocabulary_path
 
 A, B = vocabulary_path(), vocabulary_path("piece_bpe_32k.model")
@@ -29,7 +30,6 @@ def whole_texts():
     a = Tokenizer.from_file(vocabulary_path("byte_bpe_50k.json"))
     a.encode_special_tokens = True
     b = SentencePieceProcessor(model_file=B)
-    from latscope.llm.byte_pairs import codec
     lengths = codec(A).lengths
 
     def tokens(text: str):
@@ -91,9 +91,10 @@ def test_groups_of_long_and_odd_texts(spark, whole_texts):
         assert [i for g in groups for i in g["b"]] == [i for i, *_ in b], text
 
 
-def test_blocks_and_forgotten_words_change_nothing(monkeypatch):
-    """Small blocks and a small memory; here within one process."""
-    monkeypatch.setattr(token_alignment, "_KEPT_WORDS", 2)
-    use = token_alignment.Aligner(A, B)
-    assert [use[w].text for w in use.words("one two three one")] == [
-        token_alignment.Aligner(A, B).align(w).text for w in (" one", " two", " three", " one")]
+def test_forgotten_words_are_aligned_again(monkeypatch):
+    texts = ["one two three one", "three four", "one two three one"]
+    kept = token_alignment.Aligner(A, B)
+    expected = [[kept[w] for w in kept.words(t)] for t in texts]
+    monkeypatch.setattr(token_alignment, "_KEPT_WORDS", 3)
+    forgetful = token_alignment.Aligner(A, B)
+    assert [[forgetful[w] for w in forgetful.words(t)] for t in texts] == expected
