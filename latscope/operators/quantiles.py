@@ -5,26 +5,17 @@ all of a group's maps in one task.  Latencies are nearly all distinct, so for a
 busy endpoint that map is as large as the endpoint's traffic.  The exact
 operator here never holds a group in one task:
 
-1. Range-partition the (group, value) pairs on (group keys, value) and sort
-   within partitions.  Range bounds come from a sample, so a group holding a
-   third of the rows is cut across a third of the partitions.
-2. Tag every row with ``monotonically_increasing_id``: its upper bits are the
-   partition index and its lower bits the row's position in the sorted
-   partition.  No shuffle is needed for this.  The tagged rows are written
-   once with a reliable checkpoint: the range bounds come from a sample whose
-   rows depend on shuffle fetch order, so two reads that each recomputed them
-   could disagree on the ids, and a lost executor could recompute different
-   ones.  The checkpoint fixes them and cuts the lineage.
-3. Count rows per (group, partition) - a partial aggregation whose output has
-   one row per group plus at most one extra row per partition boundary - and
-   turn the counts into each piece's starting rank with a window over the
-   group's pieces (at most one row per partition holding the group).
-4. Each percentile needs the values at ranks floor(p(n-1)) and ceil(p(n-1));
-   the piece holding a rank turns it into a row id.  Joining those target ids
-   back to the rows picks the values, and linear interpolation finishes.
-
-The arithmetic of step 4 is the one Spark's ``percentile`` uses, so the
-results are bit-for-bit equal to it.
+1. Values fall into coarse bins, a few hundred for each factor e.  One ordinary
+   aggregation counts each (group, bin) and keeps its lowest and highest value,
+   so a busy endpoint costs one partial row per bin and map task.
+2. Running counts over a group's bins (a few thousand at most) tell which bins hold
+   the ranks floor(p(n-1)) and ceil(p(n-1)) of a percentile.  The first and
+   last value of a bin are known; small groups need nothing more.
+3. Only rows in the other bins with a wanted rank are looked at again.  They are counted
+   by value, so one value repeated by the million is one row, and ranked within their bin.
+
+There is no sample and nothing is written in between.  The interpolation is the
+one Spark's ``percentile`` uses, so the results are bit-for-bit equal to it.
 
 Approximate percentiles use ``percentile_approx``: a mergeable sketch per group
 whose size depends on the accuracy, not on the number of rows.
@@ -33,19 +24,25 @@ whose size depends on the accuracy, not on the number of rows.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from latscope.operators.materialize import reliable_checkpoint
+#: Bins for each factor e between values; a value's neighbours in its bin are within 0.4 % of it.
+BINS = 256
 
-_PART_BITS = 33  # monotonically_increasing_id keeps the row number in the low 33 bits
 
+def value_bin(name: str) -> Column:
+    """The coarse bin of a finite value; bins are in the order of their values."""
+    value = F.col(name)
+    return F.signum(value) * F.floor(F.log1p(F.abs(value)) * BINS)
 
-def _range_partitions(df: DataFrame, num_partitions: int | None) -> int:
-    if num_partitions:
-        return int(num_partitions)
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+def _ranks(n: Column, p: float) -> tuple[Column, Column]:
+    """The ranks, from 0, between which a percentile of n values lies."""
+    position = (n - 1).cast("double") * F.lit(float(p))
+    return F.floor(position), F.ceil(position)
 
 
 def interpolate(n: Column, p: float, low: Column, high: Column) -> Column:
@@ -58,56 +55,43 @@ def interpolate(n: Column, p: float, low: Column, high: Column) -> Column:
 
 
 def exact_percentiles(df: DataFrame, keys: Sequence[str], value: str,
-                      fractions: Sequence[float], names: Sequence[str],
-                      num_partitions: int | None = None) -> DataFrame:
+                      fractions: Sequence[float], names: Sequence[str]) -> DataFrame:
     """Exact percentiles of ``value`` per ``keys`` group, skew-safe.
 
-    Rows with a NULL value are ignored; a group with no value gives no row.
-    Returns ``keys``, ``n`` (values counted) and one column per name.
-
-    ``num_partitions`` is the number of range partitions (default
-    ``spark.sql.shuffle.partitions``); it is fixed so that the partitioning is
-    the same in both branches that read it.
+    Rows with a NULL value or key are ignored; a group with no value gives no row.
+    Values must be finite.  Returns ``keys``, ``n`` (values counted) and one
+    column per name.
     """
     keys = list(keys)
-    parts = _range_partitions(df, num_partitions)
-    ranged = (df.select(*keys, F.col(value).alias("_v"))
-              .where(F.col("_v").isNotNull())
-              .repartitionByRange(parts, *[F.col(k) for k in keys], F.col("_v"))
-              .sortWithinPartitions(*keys, "_v")
-              .withColumn("_mid", F.monotonically_increasing_id()))
-    ranged = reliable_checkpoint(ranged)
-
-    pieces = (ranged.groupBy(*keys, F.shiftright("_mid", _PART_BITS).alias("_pid"))
-              .agg(F.min("_mid").alias("_first"), F.count(F.lit(1)).alias("_cnt")))
-    by_group = Window.partitionBy(*keys)
-    pieces = (pieces
-              .withColumn("_start", F.sum("_cnt").over(by_group.orderBy("_pid")) - F.col("_cnt"))
-              .withColumn("_n", F.sum("_cnt").over(by_group)))
-
-    specs = []
-    for i, p in enumerate(fractions):
-        pos = (F.col("_n") - 1).cast("double") * F.lit(float(p))
-        for role, rank in ((0, F.floor(pos)), (1, F.ceil(pos))):
-            specs.append(F.struct(F.lit(i).alias("i"), F.lit(role).alias("role"),
-                                  rank.alias("rank")))
-    targets = (pieces
-               .select(*keys, "_n", "_start", "_cnt", "_first", F.explode(F.array(*specs)).alias("_t"))
-               .where((F.col("_t.rank") >= F.col("_start"))
-                      & (F.col("_t.rank") < F.col("_start") + F.col("_cnt")))
-               .select(*keys, "_n", F.col("_t.i").alias("_i"), F.col("_t.role").alias("_role"),
-                       (F.col("_first") + F.col("_t.rank") - F.col("_start")).alias("_mid")))
-
-    picked = targets.join(ranged.select("_mid", "_v"), "_mid")
-    aggs = [F.max("_n").alias("n")]
-    for i in range(len(fractions)):
-        for role in (0, 1):
-            aggs.append(F.max(F.when((F.col("_i") == i) & (F.col("_role") == role), F.col("_v")))
-                        .alias(f"_x{i}_{role}"))
-    bounds = picked.groupBy(*keys).agg(*aggs)
-    out = [interpolate(F.col("n"), p, F.col(f"_x{i}_0"), F.col(f"_x{i}_1")).alias(name)
-           for i, (p, name) in enumerate(zip(fractions, names))]
-    return bounds.select(*keys, "n", *out)
+    rows = df.select(*keys, F.col(value).alias("_v")).dropna().withColumn("_bin", value_bin("_v"))
+    bins = rows.groupBy(*keys, "_bin").agg(
+        F.count(F.lit(1)).alias("_cnt"), F.min("_v").alias("_low"), F.max("_v").alias("_high"))
+    group = Window.partitionBy(*keys)
+    bins = (bins.withColumn("_start", F.sum("_cnt").over(group.orderBy("_bin")) - F.col("_cnt"))
+            .withColumn("_n", F.sum("_cnt").over(group)))
+
+    # One column for the value at each wanted rank.  A bin knows its first and its last value.
+    ranks = {f"_x{i}_{k}": rank for i, p in enumerate(fractions) for k, rank in enumerate(_ranks(F.col("_n"), p))}
+    first, last = F.col("_start"), F.col("_start") + F.col("_cnt") - 1
+    known = [F.when(r == first, F.col("_low")).when((r == last) | ((r > first) & (r < last) & (F.col("_low") == F.col("_high"))),
+                                                    F.col("_high")).alias(name) for name, r in ranks.items()]
+    points = bins.select(*keys, "_cnt", *known).groupBy(*keys).agg(
+        F.sum("_cnt").alias("n"), *[F.max(name).alias(name) for name in ranks])
+
+    inner = reduce(Column.__or__, [(r > first) & (r < last) for r in ranks.values()])
+    crowded = bins.where(inner & (F.col("_low") < F.col("_high"))).select(*keys, "_bin", "_start", "_n")
+    values = (rows.join(crowded, [*keys, "_bin"])
+              .groupBy(*keys, "_bin", "_v")
+              .agg(F.count(F.lit(1)).alias("_cnt"), F.first("_start").alias("_start"), F.first("_n").alias("_n")))
+    end = F.col("_start") + F.sum("_cnt").over(Window.partitionBy(*keys, "_bin").orderBy("_v"))
+    found = values.withColumn("_end", end).groupBy(*keys).agg(
+        *[F.max(F.when((r < F.col("_end")) & (r >= F.col("_end") - F.col("_cnt")), F.col("_v"))).alias(f"{name}_in")
+          for name, r in ranks.items()])
+
+    both = points.join(found, keys, "left")
+    picked = [interpolate(F.col("n"), p, *[F.coalesce(f"_x{i}_{k}", f"_x{i}_{k}_in") for k in (0, 1)]).alias(name)
+              for i, (p, name) in enumerate(zip(fractions, names))]
+    return both.select(*keys, "n", *picked)
 
 
 def approx_percentiles(df: DataFrame, keys: Sequence[str], value: str,

@@ -27,7 +27,7 @@ def test_exact_percentiles_equal_builtin_even_when_a_group_spans_partitions(spar
     df = _skewed(spark)
     fr = [0.0, 0.25, 0.5, 0.7, 0.9, 0.95, 1.0]
     names = [f"q{i}" for i in range(len(fr))]
-    got = exact_percentiles(df, ["k"], "v", fr, names, num_partitions=6)
+    got = exact_percentiles(df, ["k"], "v", fr, names)
     ref = (df.where("v is not null").groupBy("k")
            .agg(F.count("v").alias("n"), F.percentile("v", fr).alias("q"))
            .select("k", "n", *[F.col("q")[i].alias(n) for i, n in enumerate(names)]))
@@ -37,10 +37,24 @@ def test_exact_percentiles_equal_builtin_even_when_a_group_spans_partitions(spar
 
 def test_exact_percentiles_single_value(spark):
     df = spark.createDataFrame([("a", 5.0)], "k string, v double")
-    row = exact_percentiles(df, ["k"], "v", [0.5, 0.95], ["a", "b"], num_partitions=3).collect()[0]
+    row = exact_percentiles(df, ["k"], "v", [0.5, 0.95], ["a", "b"]).collect()[0]
     assert (row["n"], row["a"], row["b"]) == (1, 5.0, 5.0)
 
 
+def test_one_value_repeated_in_a_hot_group(spark):
+    """Half a million equal latencies among others of their bin, with negative values and zeros."""
+    hot = spark.range(500_000).select(F.lit("hot").alias("k"), F.lit(30_000_000.0).alias("v"))
+    near = spark.range(100_000).select(F.lit("hot").alias("k"), (30_000_000.0 + F.col("id") % 977 - 400).alias("v"))
+    low = spark.range(999).select(F.lit("low").alias("k"), (F.col("id") % 7 - 3.0).alias("v"))
+    df = hot.unionByName(near).unionByName(low)
+    nameless = spark.createDataFrame([(None, 1.0)], "k string, v double")
+    fr = [0.05, 0.5, 0.75, 0.999]
+    got = exact_percentiles(df.unionByName(nameless), ["k"], "v", fr, ["a", "b", "c", "d"])
+    ref = df.groupBy("k").agg(F.count("v").alias("n"), F.percentile("v", fr).alias("q")).select(
+        "k", "n", *[F.col("q")[i] for i in range(4)])
+    assert diff_rows(got.collect(), ref.collect(), rel=0.0) == []
+
+
 def test_approx_percentiles_rank_error_within_one_percent(spark):
     df = _skewed(spark, seed=3)
     fr = [0.5, 0.75, 0.95]
