@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from latscope.functions import latency_band, latency_to_ms
@@ -37,14 +37,15 @@ def band_counts(points: DataFrame, group_cols: Sequence[str], band_col: str = "b
 
 
 def side_by_side_band_counts(points: DataFrame, group_cols: Sequence[str],
-                             band_cols: Mapping[str, str]) -> DataFrame:
+                             band_cols: Mapping[str, str], others: Sequence[Column] = ()) -> DataFrame:
     """Band counts of several measures of the same points, one column set each.
 
     ``band_cols`` maps a suffix (``'50'``) to a band column.  For each suffix
     the output has ``green_<s>, yellow_<s>, red_<s>``; they are all NULL for a
     group with no banded point of that measure, and a group with no banded
     point of any measure gives no row.  One aggregation replaces the three
-    band tables and their outer joins.
+    band tables and their outer joins.  ``others`` are further aggregates over the
+    points with a band in any measure.
     """
     cond = F.lit(True)
     for g in group_cols:
@@ -57,4 +58,4 @@ def side_by_side_band_counts(points: DataFrame, group_cols: Sequence[str],
         has = F.count(F.col(bcol)) > 0
         for b in BANDS:
             aggs.append(F.when(has, F.count_if(F.col(bcol) == b)).alias(f"{b}_{suffix}"))
-    return points.where(cond & any_band).groupBy(*group_cols).agg(*aggs)
+    return points.where(cond & any_band).groupBy(*group_cols).agg(*aggs, *others)

@@ -110,3 +110,23 @@ def approx_percentiles(df: DataFrame, keys: Sequence[str], value: str,
     agg = (df.where(v.isNotNull()).groupBy(*keys)
            .agg(F.count(v).alias("n"), approx.alias("_q")))
     return agg.select(*keys, "n", *[F.col("_q")[i].alias(name) for i, name in enumerate(names)])
+
+
+#: Size of the stored sketches; the rank of a returned value is off by about 0.4 % of the values.
+SKETCH_K = 800
+
+
+def latency_sketches(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """A mergeable quantile sketch of each group's values: ``keys`` and ``sketch``."""
+    return df.groupBy(*keys).agg(F.kll_sketch_agg_double(value, SKETCH_K).alias("sketch"))
+
+
+def sketched_percentiles(sketches: DataFrame, keys: Sequence[str], fractions: Sequence[float],
+                         names: Sequence[str]) -> DataFrame:
+    """Approximate percentiles of all values whose sketches share ``keys``.
+
+    Returns ``keys``, ``n`` (values counted, exact) and one column per name.
+    """
+    merged = sketches.groupBy(*keys).agg(F.kll_merge_agg_double("sketch", SKETCH_K).alias("_sketch"))
+    return merged.select(*keys, F.kll_sketch_get_n_double("_sketch").alias("n"), *[
+        F.kll_sketch_get_quantile_double("_sketch", F.lit(float(p))).alias(name) for p, name in zip(fractions, names)])

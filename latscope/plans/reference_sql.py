@@ -427,3 +427,81 @@ SELECT api_name,
   CASE WHEN count(*) FILTER (WHERE m = '95)' AND band IS NOT NULL) > 0 THEN count(*) FILTER (WHERE m = '95)' AND band = 'red') END AS red_95
 FROM b GROUP BY api_name HAVING count(band) > 0 ORDER BY api_name
 """
+
+_MINUTE_POINTS = f"""(
+  SELECT endpoint_id, date_trunc('minute', ts) AS b, avg({_USABLE}) AS avg_us, count({_USABLE}) AS n
+  FROM {_DISTINCT_REQUESTS} GROUP BY 1, 2 HAVING count({_USABLE}) > 0
+)"""
+
+SLOW_INCIDENTS_SQL = f"""
+WITH p AS (
+  SELECT endpoint_id, b, n, {_ms('avg_us')} AS ms, {_ms('avg_us')} > 2000 AS red,
+         row_number() OVER (PARTITION BY endpoint_id ORDER BY b) AS i,
+         lead(b) OVER (PARTITION BY endpoint_id ORDER BY b) AS following
+  FROM {_MINUTE_POINTS}
+), r AS (
+  SELECT *, i - row_number() OVER (PARTITION BY endpoint_id ORDER BY b) AS run FROM p WHERE red
+)
+SELECT r.endpoint_id, min(b) AS started, max(b) AS last_red, max_by(struct_pack(f := following), b).f AS ended,
+       any_value(m.api_name) AS api_name, count(*) AS red_minutes, CAST(sum(n) AS BIGINT) AS requests, max(ms) AS peak_ms
+FROM r LEFT JOIN service_methods m USING (endpoint_id) GROUP BY r.endpoint_id, run
+"""
+
+WEEK_OVER_WEEK_LATENCY_SQL = f"""
+WITH {_ZONE_EPS},
+x AS (
+  SELECT api_name, latency_us AS v, ts >= TIMESTAMP '2024-09-16 17:00:00' AS after
+  FROM {_DISTINCT_REQUESTS} r JOIN zone_eps USING (endpoint_id)
+  WHERE ts >= TIMESTAMP '2024-09-09 17:00:00' AND ts < TIMESTAMP '2024-09-23 17:00:00'
+    AND {_USABLE} IS NOT NULL AND api_name IS NOT NULL
+), pairs AS (
+  SELECT a.api_name, avg(CASE WHEN b.v > a.v THEN 1.0 WHEN b.v = a.v THEN 0.5 ELSE 0.0 END) AS slower
+  FROM x a JOIN x b ON a.api_name = b.api_name AND NOT a.after AND b.after GROUP BY 1
+)
+SELECT api_name, count(*) FILTER (WHERE NOT after) AS n_before, count(*) FILTER (WHERE after) AS n_after,
+       quantile_cont(v, 0.5) FILTER (WHERE NOT after) AS p50_before_us, quantile_cont(v, 0.5) FILTER (WHERE after) AS p50_after_us,
+       quantile_cont(v, 0.9) FILTER (WHERE NOT after) AS p90_before_us, quantile_cont(v, 0.9) FILTER (WHERE after) AS p90_after_us,
+       any_value(slower) AS slower
+FROM x LEFT JOIN pairs USING (api_name) GROUP BY api_name ORDER BY api_name
+"""
+
+RESTATED_BAND_COUNTS_SQL = f"""
+WITH {_ZONE_EPS},
+req AS (
+  SELECT DISTINCT request_id, endpoint_id, ts, received_ts, latency_us FROM api_requests
+  WHERE ts >= TIMESTAMP '2024-09-09 17:00:00' AND ts < TIMESTAMP '2024-09-25 17:00:00'
+),
+first_pts AS (
+  SELECT endpoint_id, date_trunc('minute', ts) AS b, avg({_USABLE}) AS v FROM req
+  WHERE received_ts < date_trunc('day', ts + INTERVAL 7 HOUR) + INTERVAL 17 HOUR GROUP BY 1, 2
+),
+final_pts AS (SELECT endpoint_id, date_trunc('minute', ts) AS b, avg({_USABLE}) AS v FROM req GROUP BY 1, 2),
+banded AS (
+  SELECT CAST(l.b + INTERVAL 7 HOUR AS DATE) AS day, api_name, {_band(_ms('f.v'))} AS early, {_band(_ms('l.v'))} AS late
+  FROM final_pts l JOIN zone_eps USING (endpoint_id) LEFT JOIN first_pts f ON f.endpoint_id = l.endpoint_id AND f.b = l.b
+)
+SELECT day, api_name,
+       CASE WHEN count(early) > 0 THEN count(*) FILTER (WHERE early = 'green') END AS green_first,
+       CASE WHEN count(early) > 0 THEN count(*) FILTER (WHERE early = 'yellow') END AS yellow_first,
+       CASE WHEN count(early) > 0 THEN count(*) FILTER (WHERE early = 'red') END AS red_first,
+       CASE WHEN count(late) > 0 THEN count(*) FILTER (WHERE late = 'green') END AS green_final,
+       CASE WHEN count(late) > 0 THEN count(*) FILTER (WHERE late = 'yellow') END AS yellow_final,
+       CASE WHEN count(late) > 0 THEN count(*) FILTER (WHERE late = 'red') END AS red_final,
+       count(*) FILTER (WHERE early IS DISTINCT FROM late) AS changed
+FROM banded WHERE api_name IS NOT NULL GROUP BY 1, 2 HAVING count(early) + count(late) > 0 ORDER BY 1, 2
+"""
+
+COMPLETE_MINUTE_POINTS_SQL = f"""
+WITH e AS (
+  SELECT endpoint_id, try_strptime(time, '%Y-%m-%d %H:%M:%S') AS b, min(value) AS v
+  FROM metric_points
+  WHERE metric_id = 'service.method.latency:avg' AND resolution = '1m' AND value >= 0 AND NOT isnan(value) AND NOT isinf(value)
+    AND try_strptime(time, '%Y-%m-%d %H:%M:%S') IS NOT NULL
+  GROUP BY 1, 2 HAVING count(DISTINCT value) = 1
+), both_sources AS (
+  SELECT coalesce(e.endpoint_id, l.endpoint_id) AS endpoint_id, coalesce(e.b, l.b) AS bucket_ts,
+         coalesce(v, avg_us) AS avg_us, CASE WHEN v IS NOT NULL THEN 'exported' ELSE 'requests' END AS source
+  FROM e FULL JOIN {_MINUTE_POINTS} l ON e.endpoint_id = l.endpoint_id AND e.b = l.b
+)
+SELECT endpoint_id, bucket_ts, m.api_name, avg_us, source FROM both_sources LEFT JOIN service_methods m USING (endpoint_id)
+"""

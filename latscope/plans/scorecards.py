@@ -11,12 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from latscope.functions import date_range_label, latency_to_ms, local_day, scorecard_status, usable
-from latscope.operators.quantiles import exact_percentiles
+from latscope.operators.quantiles import exact_percentiles, latency_sketches, sketched_percentiles
 from latscope.operators.rollup import DAY_FRACTIONS, daily_points, pct_names
 from latscope.operators.scorecard import SCORECARD_COLUMNS, scorecard_from_points
 from latscope.params import DEFAULT, ReportParams
 from latscope.plans.common import names_of, order, zone_requests
-from latscope.sources.sinks import written_report
+from latscope.sources.sinks import written_report, written_table
 from latscope.sources.tables import Tables
 
 
@@ -71,6 +71,42 @@ def daily_scorecard_status(spark: SparkSession, data_dir: str, params: ReportPar
         scorecard_status("p90").alias("p90_status"), label.alias("date_range")), "day", "api_name")
 
 
+def _pooled_latencies(spark: SparkSession, data_dir: str, params: ReportParams) -> DataFrame:
+    """day, api_name and latency of every usable request of a named endpoint."""
+    t = Tables(spark, data_dir)
+    reqs, endpoints = zone_requests(t, params, params.scorecard_range, ["ts"],
+                                    series_needs_latency=False)
+    return (names_of(reqs, endpoints).where(F.col("api_name").isNotNull())
+            .select("api_name", local_day("ts", params.tz).alias("day"),
+                    usable("latency_us").alias("_lat")))
+
+
+def pooled_latency_sketches(spark: SparkSession, data_dir: str, params: ReportParams = DEFAULT,
+                            output: str | None = None) -> DataFrame:
+    """A quantile sketch of the pooled latencies of every day and api_name, written as a table.
+
+    Sketches have a bounded size and can be merged (``sketched_percentiles`` with fewer
+    keys), so weeks or months follow from the table without reading requests again.
+    Columns: day, api_name, sketch.
+    """
+    pooled = _pooled_latencies(spark, data_dir, params).where(F.col("_lat").isNotNull())
+    return written_table(latency_sketches(pooled, ["day", "api_name"], "_lat"), output, "latency-sketches")
+
+
+def approx_pooled_daily_percentiles(spark: SparkSession, data_dir: str, params: ReportParams = DEFAULT,
+                                    output: str | None = None) -> DataFrame:
+    """``pooled_daily_percentiles`` with a rank error below 1 % of the samples, for very busy names.
+
+    Only p50, p70 and p90 are approximate.  They come from the table of
+    ``pooled_latency_sketches``, which is written on the way.
+    """
+    names = pct_names(DAY_FRACTIONS)
+    sketches = pooled_latency_sketches(spark, data_dir, params, output)
+    pcts = sketched_percentiles(sketches, ["day", "api_name"], DAY_FRACTIONS, names)
+    return order(pcts.select("day", "api_name", *[latency_to_ms(n).alias(n.replace("_us", "")) for n in names],
+                             F.col("n").alias("samples")), "day", "api_name")
+
+
 def pooled_daily_percentiles(spark: SparkSession, data_dir: str, params: ReportParams = DEFAULT) -> DataFrame:
     """Daily p50, p70, p90 per api_name over all its endpoints' requests.
 
@@ -78,12 +114,7 @@ def pooled_daily_percentiles(spark: SparkSession, data_dir: str, params: ReportP
     the requests of every endpoint sharing the name before taking the
     percentile.  Columns: day, api_name, p50, p70, p90 (ms), samples.
     """
-    t = Tables(spark, data_dir)
-    reqs, endpoints = zone_requests(t, params, params.scorecard_range, ["ts"],
-                                    series_needs_latency=False)
-    named = (names_of(reqs, endpoints).where(F.col("api_name").isNotNull())
-             .select("api_name", local_day("ts", params.tz).alias("day"),
-                     usable("latency_us").alias("_lat")))
+    named = _pooled_latencies(spark, data_dir, params)
     names = pct_names(DAY_FRACTIONS)
     pcts = exact_percentiles(named, ["day", "api_name"], "_lat", DAY_FRACTIONS, names)
     return order(pcts.select(

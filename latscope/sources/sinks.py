@@ -10,11 +10,12 @@ to paths where nothing lies yet: a writer never deletes what it finds.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from latscope.operators.labels import label_columns
 from latscope.operators.materialize import fresh_path, stored
 
 
@@ -56,13 +57,16 @@ def read_table(spark: SparkSession, path: str, schema: StructType | str) -> Data
     return spark.createDataFrame([], schema)
 
 
-def written_report(report: DataFrame, path: str | None, name: str, *keys: str) -> DataFrame:
+def written_report(report: DataFrame, path: str | None, name: str, *keys: str,
+                   labels: Mapping[str, str] | None = None) -> DataFrame:
     """Work out a report once, save it as CSV in the order of ``keys`` and return its rows.
 
     Without a path the file goes to a fresh folder in the session's shared storage.
+    ``labels`` are the headings of the saved columns; the returned ones keep their names.
     """
     rows = stored(report, name)
-    save_report(rows.orderBy(*keys), path or fresh_path(report.sparkSession, f"{name}-csv"))
+    ordered = rows.orderBy(*keys)
+    save_report(label_columns(ordered, labels) if labels else ordered, path or fresh_path(report.sparkSession, f"{name}-csv"))
     return rows.orderBy(*keys)
 
 

@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import glob
+import os
+
 from latscope.functions import latency_band, latency_to_ms
 from latscope.operators.bands import band_counts
+from latscope.plans.exported import csv_daily_report
 from latscope.sources.metric_csv import scan_metric_csv
 
 # made-up export of one-minute averages, with edge values, an empty value, NaN and an empty name
@@ -42,3 +47,28 @@ def test_header_only_export_gives_no_points(spark, workdir):
     with open(path, "w", encoding="utf-8") as f:
         f.write(CSV.splitlines()[0] + "\n")
     assert scan_metric_csv(spark, path).count() == 0
+
+
+# made-up daily export in two files, with a repeated line and a nameless one
+DAILY = ["latency:percentile(50),E1,/a,2024-09-07 17:00:00,1234567", "latency:percentile(50),E2,/a,2024-09-07 17:00:00,2000",
+         "latency:percentile(50),E2,/a,2024-09-07 17:00:00,2000", "latency:percentile(90),E1,/a,2024-09-07 17:00:00,NaN",
+         "request_count:sum,E1,/a,2024-09-07 17:00:00,", "server_error_rate:sum,E1,/a,2024-09-07 17:00:00,2.999",
+         "latency:percentile(50),E3,,2024-09-07 17:00:00,9000", "request_count:sum,E4,/c,2024-09-07 17:00:00,7",
+         'latency:percentile(70),E4,"/b, ""x""",2024-09-01 16:59:59,3000000', "latency:percentile(70),E4,/b,2024-09-08 17:00:00,5000"]
+
+
+def test_daily_report_from_a_folder_of_files(spark, workdir):
+    folder, saved = f"{workdir}/exports", f"{workdir}/report"
+    os.mkdir(folder)
+    for i, lines in enumerate((DAILY[:4], DAILY[4:])):
+        with open(f"{folder}/part-{i}.csv", "w", encoding="utf-8") as f:
+            f.write("\n".join([CSV.splitlines()[0], *("service.method." + line for line in lines)]) + "\n")
+    rows = [tuple(r) for r in csv_daily_report(spark, folder, output=saved).collect()]
+    assert rows == [
+        (dt.date(2024, 9, 1), '/b, "x"', None, 3000.0, None, None, None),
+        (dt.date(2024, 9, 8), "/a", (1234.57 + 2.0) / 2, None, None, "3 %", 0),
+        (dt.date(2024, 9, 9), "/b", None, 5.0, None, None, None)]
+    lines = [line for name in sorted(glob.glob(f"{saved}/*.csv")) for line in open(name, encoding="utf-8").read().splitlines()]
+    header = "Timestamp,API Name,Percentile 50,Percentile 70,Percentile 90,Error Rate,Total Request"
+    assert lines[0] == header
+    assert [line.split(",")[0] for line in lines if line != header] == ["2024-09-01", "2024-09-08", "2024-09-09"]
