@@ -12,8 +12,10 @@ still pass as valid.  Anything that fails its check stays as it is.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from datetime import date
+from functools import lru_cache
 from hashlib import blake2b
 from math import isqrt
 
@@ -36,7 +38,10 @@ FORMS = {
     "ip": r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)",
     "ssn": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
     "card": r"(?<![\d-])(?:\d{13,19}|\d{4}(?: \d{4}){3}|\d{4}(?:-\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})(?![\d-])",
-    "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]?\d{3,4}(?![\w-])"
+    # a plus, an area code in brackets, or three groups joined by hyphens or points; numbers side by side are no phone
+    "phone": r"(?<![\w+])\+\d{1,3}[ .-]?(?:\(\d{2,4}\)|\d{2,4})[ .-]?\d{3,4}[ .-]?\d{3,4}(?![\w-])"
+             r"|(?<![\w+])\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}(?![\w-])"
+             r"|(?<![\w+.-])\d{3}(?:-\d{3}-|\.\d{3}\.)\d{4}(?![\w-])"
              r"|(?<![\w+])\+\d{8,15}(?!\w)",
 }
 _ANY = re.compile("|".join(f"(?P<{name}>{form})" for name, form in FORMS.items()), re.ASCII)
@@ -89,6 +94,12 @@ class Permutation:
         return "".join(out)
 
 
+@lru_cache(maxsize=1)
+def _late_days() -> list[int]:
+    """All dates after the 12th of their month; written month first, they can't be misread."""
+    return [d for d in range(_FIRST_DAY, _LAST_DAY + 1) if date.fromordinal(d).day > 12]
+
+
 def luhn_digit(digits: str) -> str:
     """The check digit that follows ``digits``."""
     total = sum(sum(divmod(int(d) * (2 - i % 2), 10)) for i, d in enumerate(reversed(digits)))
@@ -126,19 +137,20 @@ def pseudonym(kind: str, value: str, use: Permutation, back: bool = False) -> st
     if kind == "date":
         a, b, c = (int(x) for x in re.findall(r"\d+", value))
         year, month, day = (a, b, c) if a > 31 else (c, b, a)
-        swapped = a <= 31 and month > 12
+        month_first = a <= 31 and month > 12
         try:
-            when = date(year, day if swapped else month, month if swapped else day).toordinal()
+            when = date(year, day if month_first else month, month if month_first else day).toordinal()
         except ValueError:
             return value
         if not _FIRST_DAY <= when <= _LAST_DAY:
             return value
-        new = date.fromordinal(use.number(when, _FIRST_DAY, _LAST_DAY + 1, "date", back))
-        if a > 31:
-            return new.isoformat()
         mark = "/" if "/" in value else "."
-        first, second = (new.month, new.day) if swapped else (new.day, new.month)
-        return f"{first:02d}{mark}{second:02d}{mark}{new.year}"
+        if month_first:     # stays among the dates that can only be read so
+            late = _late_days()
+            new = date.fromordinal(late[use.number(bisect_left(late, when), 0, len(late), "date", back)])
+            return f"{new.month:02d}{mark}{new.day:02d}{mark}{new.year}"
+        new = date.fromordinal(use.number(when, _FIRST_DAY, _LAST_DAY + 1, "date", back))
+        return new.isoformat() if a > 31 else f"{new.day:02d}{mark}{new.month:02d}{mark}{new.year}"
     if kind == "ip":
         octets = [int(x) for x in value.split(".")]
         if max(octets) > 255:
@@ -147,7 +159,7 @@ def pseudonym(kind: str, value: str, use: Permutation, back: bool = False) -> st
         return ".".join(str(x) for x in n.to_bytes(4, "big"))
     if kind == "card":
         if luhn_digit(plain[:-1]) != plain[-1]:
-            return _refill(value, use.text(plain, DIGITS, "number", back)) if len(plain) == 16 else value
+            return value
         body = plain[0] + use.text(plain[1:-1], DIGITS, "card", back)
         return _refill(value, body + luhn_digit(body))
     if kind == "phone":
