@@ -321,7 +321,8 @@ def score_documents(docs: DataFrame, learn_from: str, doc_id: str = "doc_id",
     zero = F.lit(0.0)
     return judged.drop("rare").join(rare, "row", "left").select(
         "doc_id", F.col("learn").alias(learn_from), "n_tokens",
-        (F.col("seen") + F.coalesce("rare_seen", F.lit(0))).alias("n_known"),
+        # the end of a text is known once there is a text to learn from
+        F.when(F.lit(size["tokens"] > 0), F.col("seen") + F.coalesce("rare_seen", F.lit(0))).otherwise(0).alias("n_known"),
         F.lit(size["tokens"]).cast("long").alias("train_tokens"),
         (F.col("logs") + F.coalesce("rare_logs", zero) - F.col("n_tokens") * every).alias("base_score"),
         (F.col("network") + F.col("other_logs") + F.coalesce("rare_logs", zero)

@@ -25,6 +25,8 @@ from latscope.operators.materialize import stored
 WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (1, 2, 3)
 MOST_REPEATS = 3
+#: Cuts of so many sources take a few megabytes; more are joined by a shuffle.
+FEW_SOURCES = 50_000
 BIN_BITS = 16
 
 
@@ -124,6 +126,11 @@ def plan_mix(sized: DataFrame) -> DataFrame:
     return source_cuts(sized, source_targets(sizes))
 
 
+def _sent_to_tasks(cuts: DataFrame) -> DataFrame:
+    """Cuts to join documents with: broadcast if they are few, so that a hot source stays where it lies."""
+    return F.broadcast(cuts) if cuts.count() <= FEW_SOURCES else cuts
+
+
 def mix_report(docs: DataFrame, **columns) -> DataFrame:
     """How many words the mix takes of each document.
 
@@ -132,7 +139,7 @@ def mix_report(docs: DataFrame, **columns) -> DataFrame:
     size, source_size, target and taken.
     """
     sized = stored(sized_documents(docs, **columns), "mix-sizes")
-    cuts = plan_mix(sized).withColumnRenamed("source", "_source")
+    cuts = _sent_to_tasks(stored(plan_mix(sized), "mix-plan").withColumnRenamed("source", "_source"))
     return (sized.join(cuts, F.col("source").eqNullSafe(F.col("_source")))
             .select("doc_id", "source", "size", "source_size", "target", taken_words().alias("taken")))
 
@@ -147,7 +154,7 @@ def mix(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str
     sized = stored(sized_documents(docs, doc_id, text, source, seed), "mix-sizes")
     plan = stored(plan_mix(sized), "mix-plan")
     inner = {c: unused(docs, c) for c in ("mix_source", "mix_size", "mix_key", "mix_words")}
-    cuts = plan.select(F.struct("*").alias(inner["mix_source"]))
+    cuts = _sent_to_tasks(plan.select(F.struct("*").alias(inner["mix_source"])))
     rows = docs.withColumns({inner["mix_key"]: random_key(F.col(doc_id), F.col(text), seed=seed),
                              inner["mix_size"]: word_count(text)})
     cut, key, size = F.col(inner["mix_source"]), F.col(inner["mix_key"]), F.col(inner["mix_size"])

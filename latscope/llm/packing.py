@@ -44,13 +44,13 @@ def cut(n_tokens: int, most: int = SEQUENCE) -> list[tuple[int, int]]:
 
 
 def pieces(docs: DataFrame, vocabulary: str, doc_id: str = "doc_id", text: str = "text",
-           most: int = SEQUENCE) -> DataFrame:
+           most: int = SEQUENCE, special: tuple[tuple[str, int], ...] = ()) -> DataFrame:
     """One row for each piece: doc_id, piece, start, length, ids_crc32.
 
     ``task`` and ``task_rank`` number the pieces of each length within a task.
     """
     def cut_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        task, seen, encode = TaskContext.get().partitionId(), defaultdict(int), encoder(vocabulary).encode
+        task, seen, encode = TaskContext.get().partitionId(), defaultdict(int), encoder(vocabulary, special).encode
         for batch in batches:
             for rows in _by_size(batch):
                 out = []
@@ -124,13 +124,14 @@ def best_fit(counts: dict[int, int], most: int = SEQUENCE) -> Plan:
 
 
 def pack(docs: DataFrame, vocabulary: str, doc_id: str = "doc_id", text: str = "text",
-         most: int = SEQUENCE) -> DataFrame:
+         most: int = SEQUENCE, special: tuple[tuple[str, int], ...] = ()) -> DataFrame:
     """The place of every piece of every document; a null text is empty.
 
+    ``special`` names strings that are single tokens in the texts too, with their ids.
     Returns doc_id, piece, start, length, ids_crc32, sequence_id and offset.
     Repeated rows are packed each for itself.
     """
-    cut_up = stored(pieces(docs, vocabulary, doc_id, text, most), "pieces")
+    cut_up = stored(pieces(docs, vocabulary, doc_id, text, most, special), "pieces")
     by_task = cut_up.groupBy("length", "task").agg(F.count(F.lit(1)).alias("n"))
     before = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
     starts = by_task.select("length", "task", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"))

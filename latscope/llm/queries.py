@@ -24,7 +24,7 @@ from latscope.llm import (
     toxicity,
 )
 from latscope.llm.samples import held_out
-from latscope.llm.tokens import vocabulary_path
+from latscope.llm.tokens import special_tokens, vocabulary_path
 from latscope.sources.tables import table_path
 
 
@@ -59,7 +59,8 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents packed into sequences of 2,048 tokens."""
-    return packing.pack(table(spark, data_dir, "documents"), vocabulary_path())
+    return packing.pack(table(spark, data_dir, "documents"), vocabulary_path(),
+                        special=special_tokens(vocabulary_path("byte_bpe_50k.json")))
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
