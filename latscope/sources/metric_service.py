@@ -1,114 +1,85 @@
 """A parallel read of metric series from a metrics service.
 
-``MetricSliceSource`` is a Python data source: ``partitions()`` cuts the
-requested range into time slices and each task fetches one slice with
-``urllib`` (``http(s)://`` or ``file://`` URLs), so slices are fetched in
-parallel and a failed fetch is retried by Spark's task retry, then fails the
-job with its cause.  The source returns raw bodies; ``scan_metric_slices``
-parses them with the same Spark CSV pipeline as stored responses.
+What to fetch is a table: one row per fetch, with its metric, zone, resolution and
+local time range.  ``slice_plan`` cuts every range into time slices, longer ones
+for coarser series, and writes the URL of each; ``fetch_slices`` fetches all of
+them in the tasks of one plan and parses the bodies with the same Spark CSV
+pipeline as stored responses.  A failed fetch is retried by Spark's task retry,
+then fails the job with its cause.  To fetch less, filter the fetches or the slices.
 
 The URL is a template with the placeholders ``{metric}``, ``{zone}``,
 ``{resolution}``, ``{from}`` and ``{to}``; the bounds are UTC text
-``yyyy-MM-ddTHH:mm:ssZ``.  Headers (for example an API token) are passed as
-a JSON object and travel with the read, never with the data.
+``yyyy-MM-ddTHH:mm:ssZ``.  Headers (for example an API token) travel with the tasks,
+never with the data.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-import json
 import sys
-import urllib.parse
 import urllib.request
-from zoneinfo import ZoneInfo
+from collections.abc import Iterator, Mapping
 
+import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
-from latscope.sources.responses import good_points, parse_lines, payload_lines
-
-_UTC_TEXT = "%Y-%m-%dT%H:%M:%SZ"
-_SLICE_UNITS = {"m": 60, "h": 3600, "d": 86400}
-
-
-def slice_length(text: str) -> dt.timedelta:
-    """``15m``, ``1h`` or ``1d`` to a timedelta."""
-    return dt.timedelta(seconds=int(text[:-1]) * _SLICE_UNITS[text[-1]])
-
-
-def utc_slices(local_from: str, local_to: str, tz: str, step: dt.timedelta) -> list[tuple[str, str]]:
-    """UTC ``[from, to)`` slices covering a local range."""
-    zone = ZoneInfo(tz)
-    lo = dt.datetime.fromisoformat(local_from).replace(tzinfo=zone).astimezone(dt.timezone.utc)
-    hi = dt.datetime.fromisoformat(local_to).replace(tzinfo=zone).astimezone(dt.timezone.utc)
-    out = []
-    while lo < hi:
-        nxt = min(lo + step, hi)
-        out.append((lo.strftime(_UTC_TEXT), nxt.strftime(_UTC_TEXT)))
-        lo = nxt
-    return out
-
-
-class _Slice(InputPartition):
-    def __init__(self, index: int, lo: str, hi: str):
-        super().__init__(index)
-        self.index, self.lo, self.hi = index, lo, hi
-
-
-class MetricSliceReader(DataSourceReader):
-    def __init__(self, options: dict[str, str]):
-        self.options = options
-
-    def partitions(self):
-        o = self.options
-        slices = utc_slices(o["from"], o["to"], o.get("tz", "UTC"), slice_length(o.get("slice", "1h")))
-        return [_Slice(i, lo, hi) for i, (lo, hi) in enumerate(slices)]
-
-    def read(self, partition: _Slice):
-        o = self.options
-        quote = urllib.parse.quote
-        url = o["url"].format(metric=quote(o["metric"], safe=""), zone=quote(o["zone"], safe=""),
-                              resolution=o.get("resolution", "1m"), **{"from": partition.lo, "to": partition.hi})
-        request = urllib.request.Request(url, headers=json.loads(o.get("headers", "{}")))
-        with urllib.request.urlopen(request, timeout=float(o.get("timeout", "60"))) as response:
-            status = getattr(response, "status", None) or 200
-            body = response.read().decode("utf-8")
-        yield (partition.index, partition.lo, partition.hi, int(status), body)
-
-
-class MetricSliceSource(DataSource):
-    """``spark.read.format("metric_slices")``: one raw response body per time slice."""
-
-    @classmethod
-    def name(cls) -> str:
-        return "metric_slices"
-
-    def schema(self) -> str:
-        return "slice_no int, slice_from string, slice_to string, http_status int, payload string"
-
-    def reader(self, schema):
-        return MetricSliceReader(dict(self.options))
-
-
-def scan_metric_slices(spark: SparkSession, url: str, metric: str, zone: str, local_from: str,
-                       local_to: str, resolution: str = "1m", tz: str = "Asia/Jakarta",
-                       slice: str = "1h", headers: dict[str, str] | None = None) -> DataFrame:
-    """Metric points of one metric, zone and local range, fetched slice by slice.
-
-    Columns: slice_no, line_no, resolution, metric_id, endpoint_id, api_name,
-    bucket_ts, value.  Bad lines are dropped here; ``parse_lines`` exposes them.
+from latscope.functions import local_to_utc
+from latscope.sources.responses import FETCH_KEY, good_points, parse_lines, payload_lines
+
+#: How much time a slice covers at each resolution: an hour of minutes, a month of days.
+SLICE_LENGTHS = {"1m": "1 hour", "1d": "30 days"}
+
+
+def slice_plan(fetches: DataFrame, url: str, tz: str = "Asia/Jakarta",
+               lengths: Mapping[str, str] = SLICE_LENGTHS) -> DataFrame:
+    """The slices of each fetch: its key columns, slice_from and slice_to (UTC text) and url."""
+    def utc(c: str):
+        return local_to_utc(F.to_timestamp_ntz(c, F.lit("yyyy-MM-dd'T'HH:mm:ss")), tz)
+
+    whole = fetches.select(*FETCH_KEY, utc("range_from").alias("_lo"), utc("range_to").alias("_hi")).where("_lo < _hi")
+    starts = F.lit(None)
+    for resolution, length in lengths.items():
+        every = F.sequence("_lo", F.col("_hi") - F.expr("INTERVAL 1 SECOND"), F.expr(f"INTERVAL {length}"))
+        ends = F.transform(every, lambda t: F.least(t + F.expr(f"INTERVAL {length}"), F.col("_hi")))
+        starts = F.when(F.col("resolution") == resolution, F.arrays_zip(every.alias("lo"), ends.alias("hi"))).otherwise(starts)
+    slices = whole.withColumn("_slice", F.explode(starts)).select(*FETCH_KEY, *[
+        F.date_format(F.col("_slice")[side], "yyyy-MM-dd'T'HH:mm:ss'Z'").alias(name)
+        for side, name in (("lo", "slice_from"), ("hi", "slice_to"))])
+    address = F.lit(url)
+    for place, c in (("metric", "metric_id"), ("zone", "zone_id"), ("resolution", "resolution"),
+                     ("from", "slice_from"), ("to", "slice_to")):
+        text = F.replace(F.url_encode(F.col(c).cast("string")), F.lit("+"), F.lit("%20"))
+        address = F.replace(address, F.lit(f"{{{place}}}"), text)
+    return slices.withColumn("url", address)
+
+
+def fetch_slices(slices: DataFrame, headers: Mapping[str, str] | None = None, timeout: float = 60.0,
+                 tasks: int = 64) -> DataFrame:
+    """The metric points of all slices, fetched by ``tasks`` tasks.
+
+    Columns: zone_id, resolution, slice_from, metric_id, endpoint_id, api_name, bucket_ts, value.  Bad
+    lines are dropped here; ``parse_lines`` exposes them.
     """
+    def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for row in batch.itertuples(index=False):
+                request = urllib.request.Request(row.url, headers=dict(headers or {}))
+                with urllib.request.urlopen(request, timeout=timeout) as response:
+                    body = response.read().decode("utf-8")
+                yield pd.DataFrame({"zone_id": [row.zone_id], "resolution": [row.resolution],
+                                    "slice_from": [row.slice_from], "payload": [body]})
+
     # ship this module's code with the tasks, so executors need not have the package installed
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    spark.dataSource.register(MetricSliceSource)
-    raw = (spark.read.format("metric_slices")
-           .option("url", url).option("metric", metric).option("zone", zone)
-           .option("resolution", resolution).option("from", local_from).option("to", local_to)
-           .option("tz", tz).option("slice", slice).option("headers", json.dumps(headers or {}))
-           .load())
-    bodies = raw.select(F.col("slice_no").cast("long").alias("response_id"),
-                        F.lit(resolution).alias("resolution"), "payload")
-    return good_points(parse_lines(payload_lines(bodies))).withColumnRenamed("response_id", "slice_no") \
-        .withColumn("slice_no", F.col("slice_no").cast("int"))
+    bodies = (slices.select("zone_id", "resolution", "slice_from", "url").repartition(tasks, "url")
+              .mapInPandas(fetch, "zone_id long, resolution string, slice_from string, payload string"))
+    named = bodies.select(F.struct("zone_id", "slice_from").alias("response_id"), "resolution", "payload")
+    return good_points(parse_lines(payload_lines(named))).select(
+        "response_id.zone_id", "resolution", "response_id.slice_from", "metric_id", "endpoint_id", "api_name", "bucket_ts", "value")
+
+
+def scan_metric_slices(fetches: DataFrame, url: str, tz: str = "Asia/Jakarta",
+                       headers: Mapping[str, str] | None = None) -> DataFrame:
+    """The metric points of all fetches, read from the service slice by slice."""
+    return fetch_slices(slice_plan(fetches, url, tz), headers)
