@@ -20,7 +20,7 @@ from latscope.functions import utc_bounds
 def dedupe_requests(requests: DataFrame) -> DataFrame:
     """One row per request_id.
 
-    A hash aggregation on request_id with map-side partial aggregation; the
+    An aggregation on request_id that combines copies before the shuffle; the
     key is close to unique, so no partition is skewed.
     """
     return requests.dropDuplicates(["request_id"])

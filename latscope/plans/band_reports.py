@@ -104,7 +104,7 @@ def approx_percentile_band_report(spark: SparkSession, data_dir: str,
     than a quiet one.  Points close to a band edge may land in the
     neighbouring band.
     """
-    return percentile_band_report(spark, data_dir, params, approx=True)
+    return percentile_bands(spark, data_dir, params, approx=True)
 
 
 def _all_zone_requests(t: Tables, params: ReportParams, local_range) -> tuple[DataFrame, DataFrame]:
@@ -153,7 +153,7 @@ def slowest_apis(spark: SparkSession, data_dir: str, params: ReportParams = DEFA
     Ties go to the larger red count, then to api_name in binary order.
     Columns: rank, api_name, banded, red, red_share.
     """
-    counts = average_band_report(spark, data_dir, params)
+    counts = average_bands(spark, data_dir, params)
     scored = counts.select(
         "api_name", (F.col("green") + F.col("yellow") + F.col("red")).alias("banded"), "red"
     ).withColumn("red_share", F.col("red") / F.col("banded"))

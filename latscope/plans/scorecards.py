@@ -63,7 +63,7 @@ def daily_scorecard_status(spark: SparkSession, data_dir: str, params: ReportPar
     and the exclusive local end date.
     """
     start, end = params.scorecard_range
-    card = daily_scorecard(spark, data_dir, params)
+    card = scorecard_rows(spark, data_dir, params, approx=False)
     label = date_range_label(F.lit(start.date()), F.lit(end.date()))
     return order(card.select(
         *SCORECARD_COLUMNS,
