@@ -1,18 +1,18 @@
 """Classes of near-duplicate documents, by order MinHash and alignment.
 
-A text is the sequence of its five-word shingles, each labelled with how often
-it has occurred before.  Two texts are near duplicates when an alignment that
-keeps the order matches 80 % of their shingles:
+Two texts are near duplicates when an alignment that keeps the order matches
+80 % of their words:
 
-    matched / (shingles of a + shingles of b - matched) >= 0.8
+    matched / (words of a + words of b - matched) >= 0.8
 
-Candidates come from order MinHash: each of ``SKETCHES`` hash functions picks
-the ``MINIMA`` least labelled shingles and keeps them in text order; texts
+Candidates come from order MinHash over five-word shingles, each labelled with
+how often it has occurred before: each of ``SKETCHES`` hash functions picks the
+``MINIMA`` least labelled shingles and keeps them in text order; texts
 with the same picks in the same order share a bucket.  All members of a bucket
 are first compared with one centre, the member whose buckets are largest
 overall, which is the text that the others were edited from if it is there.
 That joins large groups without listing their pairs.  Then every pair of a
-bucket that is still in two components is looked at: shingle counts rule out
+bucket that is still in two components is looked at: word counts rule out
 most pairs that cannot be similar enough, and the others are aligned.  So all
 near duplicates that share a bucket end up linked.  Classes are the connected
 components of the verified links.
@@ -23,7 +23,9 @@ each.  A null text is nobody's copy and forms a class of its own row.
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
@@ -42,10 +44,12 @@ MINIMA = 3
 #: How many sketches give the buckets of each round of comparison with centres.
 #: The first sketches join the large groups, so that few of their members are left for the others.
 ROUNDS = (1, 4, SKETCHES)
-#: Shingles are counted in so many cells.
+#: Words are counted in so many cells.
 CELLS = 256
 #: Buckets are compared in blocks of about so many members.
 BLOCK = 256
+#: Words of a text that are aligned at once.
+PART = 8192
 _CELLS = 1 << 21
 _SEEDS = np.random.default_rng(5).integers(1, 1 << 63, SKETCHES, dtype=np.uint64)
 _ODD, _ODD2 = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
@@ -60,26 +64,33 @@ def _mix(x: np.ndarray) -> np.ndarray:
     return x
 
 
-def shingles(text: str) -> np.ndarray:
-    """Hashes of the text's shingles in order, each unique by its occurrence.
-
-    A text of fewer than five words is one shingle.
-    """
+def hashed_words(text: str) -> np.ndarray:
+    """Hashes of the text's words, whatever their case."""
     words = np.array(text.lower().split(), dtype=object)
-    hashes = pd.util.hash_array(words, categorize=False) if len(words) else np.zeros(1, np.uint64)
-    width = min(WORDS, len(hashes))
-    found = np.zeros(len(hashes) - width + 1, np.uint64)
-    for k in range(width):
-        found = _mix(found + hashes[k:k + len(found)])
+    return pd.util.hash_array(words, categorize=False) if len(words) else np.zeros(0, np.uint64)
+
+
+def labelled(found: np.ndarray) -> np.ndarray:
+    """The hashes with a new one for every repeat, so that each occurs once."""
     order = np.argsort(found, kind="stable")
     ranked = found[order]
-    new = np.append(True, ranked[1:] != ranked[:-1])
-    if not new.all():
-        at = np.arange(len(found))
-        occurrence = np.empty(len(found), np.uint64)
-        occurrence[order] = at - np.maximum.accumulate(np.where(new, at, 0))
-        found = np.where(occurrence > 0, _mix(found + occurrence), found)
-    return found
+    new = np.append(True, ranked[1:] != ranked[:-1])[:len(found)]
+    if new.all():
+        return found
+    at = np.arange(len(found))
+    occurrence = np.empty(len(found), np.uint64)
+    occurrence[order] = at - np.maximum.accumulate(np.where(new, at, 0))
+    return np.where(occurrence > 0, _mix(found + occurrence), found)
+
+
+def shingles(words: np.ndarray) -> np.ndarray:
+    """Hashes of the labelled shingles in order; fewer than five words are one shingle."""
+    words = words if len(words) else np.zeros(1, np.uint64)
+    width = min(WORDS, len(words))
+    found = np.zeros(len(words) - width + 1, np.uint64)
+    for k in range(width):
+        found = _mix(found + words[k:k + len(found)])
+    return labelled(found)
 
 
 def sketch(found: np.ndarray) -> np.ndarray:
@@ -98,31 +109,88 @@ def sketch(found: np.ndarray) -> np.ndarray:
     return np.concatenate(keys).view(np.int64)
 
 
-def alignment(a: np.ndarray, b: np.ndarray, similarity: float = SIMILARITY) -> float:
-    """Share of shingles matched by the best order-keeping alignment in the band.
+def common_words(a: list, b: list) -> int:
+    """Length of the longest common subsequence.
 
-    Texts that are similar enough are never further out of step than a tenth
-    of their joint length; matches outside that band are not looked at.  As
-    labelled shingles are unique, the longest rising chain of matches is the
-    longest common subsequence.
+    Every bit of ``free`` is a place of ``a`` that is not matched yet; one
+    addition moves all matches of a word of ``b`` at once.  Long texts are cut
+    into parts, and what an addition carries over goes into the next part.
     """
-    _, at_a, at_b = np.intersect1d(a, b, assume_unique=True, return_indices=True)
-    band = (1 - similarity) / (1 + similarity) * (len(a) + len(b)) + 1
-    near = np.abs(at_a - at_b) <= band
-    chain = at_b[near][np.argsort(at_a[near])]
-    if len(chain) < similarity * (len(a) + len(b) - len(chain)):
+    carried, found = [0] * len(b), 0
+    for start in range(0, len(a), PART):
+        part, places = a[start:start + PART], {}
+        for i, word in enumerate(part):
+            places[word] = places.get(word, 0) | 1 << i
+        whole = free = (1 << len(part)) - 1
+        for j, word in enumerate(b):
+            hit = free & places.get(word, 0)
+            total = free + hit + carried[j]
+            carried[j] = total >> len(part)
+            free = total & whole | free - hit
+        found += len(part) - free.bit_count()
+    return found
+
+
+def rising(chain: np.ndarray) -> np.ndarray:
+    """Places of a longest rising part of ``chain``."""
+    if (np.diff(chain) > 0).all():
+        return np.arange(len(chain))
+    tails, last, before = [], [], np.full(len(chain), -1)
+    for i, x in enumerate(chain.tolist()):
+        k = bisect_left(tails, x)
+        before[i] = last[k - 1] if k else -1
+        tails[k:k + 1], last[k:k + 1] = [x], [i]
+    found, i = [], last[-1]
+    while i >= 0:
+        found.append(i)
+        i = before[i]
+    return np.array(found[::-1])
+
+
+@dataclass
+class Text:
+    """What an alignment needs of a text."""
+
+    words: np.ndarray
+    once: np.ndarray      # labelled words
+    shingles: np.ndarray
+
+    @classmethod
+    def of(cls, text: str) -> Text:
+        words = hashed_words(text)
+        return cls(words, labelled(words), shingles(words))
+
+
+def alignment(a: Text, b: Text, similarity: float = SIMILARITY) -> float:
+    """Share of words matched by an order-keeping alignment, or 0 if it is below ``similarity``.
+
+    Texts that are similar enough are never further out of step than a ninth
+    of their joint length, so only shingles within that band are matched.  The
+    longest rising chain of them holds the alignment; the words between two
+    links of the chain are aligned with each other.  Texts without words are equal.
+    """
+    size_a, size_b = len(a.words), len(b.words)
+    least = similarity / (1 + similarity) * (size_a + size_b) - 1e-6  # words that must be matched
+    if min(size_a, size_b) < least or len(np.intersect1d(a.once, b.once, assume_unique=True)) < least:
+        return 0.0
+    if not size_a:
+        return 1.0
+    _, at_a, at_b = np.intersect1d(a.shingles, b.shingles, assume_unique=True, return_indices=True)
+    near = np.abs(at_a - at_b) <= size_a + size_b - 2 * least + 1
+    order = np.argsort(at_a[near])
+    at_a, at_b = at_a[near][order], at_b[near][order]
+    if len(at_a):
+        chain = rising(at_b)
+        at_a, at_b = at_a[chain], at_b[chain]
+    from_a, from_b = np.append(0, at_a + 1), np.append(0, at_b + 1)
+    gap_a, gap_b = np.append(at_a, size_a) - from_a, np.append(at_b, size_b) - from_b
+    matched = len(at_a)
+    if matched + np.minimum(gap_a, gap_b).sum() < least:
         return 0.0
-    if (np.diff(chain) < 0).any():
-        tails = np.empty(len(chain), np.int64)
-        n = 0
-        for x in chain:
-            k = n if n == 0 or x > tails[n - 1] else int(np.searchsorted(tails[:n], x))
-            tails[k] = x
-            n = max(n, k + 1)
-        matched = n
-    else:
-        matched = len(chain)
-    return matched / (len(a) + len(b) - matched)
+    for k in np.flatnonzero((gap_a > 0) & (gap_b > 0)):
+        matched += common_words(a.words[from_a[k]:from_a[k] + gap_a[k]].tolist(),
+                                b.words[from_b[k]:from_b[k] + gap_b[k]].tolist())
+    return matched / (size_a + size_b - matched) if matched >= least else 0.0
 
 
 def text_id(text: str):
@@ -133,7 +201,7 @@ def sketches(texts: DataFrame) -> DataFrame:
     """(id, keys) of each distinct text, from rows of (id, text)."""
     def keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame({"id": batch["id"], "keys": [sketch(shingles(t)) for t in batch["text"]]})
+            yield pd.DataFrame({"id": batch["id"], "keys": [sketch(shingles(hashed_words(t))) for t in batch["text"]]})
 
     return texts.mapInPandas(keys, "id string, keys array<long>")
 
@@ -141,9 +209,9 @@ def sketches(texts: DataFrame) -> DataFrame:
 def verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs (a, b) whose texts are similar enough."""
     def check(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        kept = lru_cache(maxsize=64)(shingles)  # a centre comes again and again
+        kept = lru_cache(maxsize=64)(Text.of)  # a centre comes again and again
         for batch in batches:
-            close = [alignment(shingles(a), kept(b)) >= SIMILARITY for a, b in zip(batch["text_a"], batch["text_b"])]
+            close = [alignment(Text.of(a), kept(b)) > 0 for a, b in zip(batch["text_a"], batch["text_b"])]
             yield batch.loc[close, ["a", "b"]]
 
     return (pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
@@ -163,10 +231,10 @@ def _centre_pairs(members: DataFrame, *bucket: str) -> DataFrame:
 
 
 def profiles(texts: DataFrame) -> DataFrame:
-    """(id, length, profile) of each text: its number of shingles, and how many fall into each of ``CELLS`` cells."""
+    """(id, length, profile) of each text: its number of words, and how many fall into each of ``CELLS`` cells."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [shingles(t) for t in batch["text"]]
+            found = [labelled(hashed_words(t)) for t in batch["text"]]
             cells = [np.bincount((f % np.uint64(CELLS)).astype(int), minlength=CELLS) for f in found]
             yield pd.DataFrame({"id": batch["id"], "length": [len(f) for f in found],
                                 "profile": [np.minimum(c, 255).astype(np.uint8).tobytes() for c in cells]})
@@ -175,10 +243,10 @@ def profiles(texts: DataFrame) -> DataFrame:
 
 
 def _possible_pairs(block: pd.DataFrame) -> pd.DataFrame:
-    """Pairs of different components in a block whose shingle counts allow them to be similar enough.
+    """Pairs of different components in a block whose word counts allow them to be similar enough.
 
-    Similar texts have at most a ninth of their joint shingles unmatched, and
-    the profiles differ by no more than the unmatched shingles.
+    Similar texts have at most a ninth of their joint words unmatched, and
+    the profiles differ by no more than the unmatched words.
     """
     ids, roots, lengths = (block[c].to_numpy() for c in ("id", "root", "length"))
     counts = np.frombuffer(b"".join(block["profile"]), np.uint8).reshape(-1, CELLS).astype(np.int16)
