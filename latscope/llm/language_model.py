@@ -9,9 +9,10 @@ probability follows its count in the training documents, so the model spreads
 its probability over exactly the training words and one unseen word.
 
 The network learns from all training documents by truncated backpropagation in
-numpy: in each pass, every task starts from the same weights and learns from
-its own documents, and the weights of the tasks are averaged.  Scoring carries its state from window to window, so a document
-of any length is read from start to end.  Word counts come from all training
+numpy.  They are dealt into ``ROUNDS`` parts: in each round, every task starts
+from the same weights and learns from its own documents of one part, and the
+weights of the tasks are averaged.  Scoring carries its state from window to
+window, so a document of any length is read from start to end.  Word counts come from all training
 documents: those of the most frequent words travel with the tasks, all others
 are joined to the documents' remaining words.
 """
@@ -39,7 +40,7 @@ WINDOW = 32
 LANES = 256
 STREAM = 1 << 19  # tokens that are learned in one go
 TASK = 1 << 20  # tokens that a task learns from at least, if there are as many
-PASSES = 2
+ROUNDS = 2
 BLOCKS = 64
 END = "\n"  # no word contains white space
 
@@ -91,35 +92,44 @@ class RecurrentModel:
 
         With ``gradients`` given, what the output layers want changed is added to that list.
         """
-        at, place = ids // CLASS, ids % CLASS
-        score = states @ self.classes + self.class_bias
+        order = np.argsort(ids, kind="stable")  # words of a class lie side by side
+        states, (at, place) = states[order], np.divmod(ids[order], CLASS)
+        score = states @ self.classes
+        score += self.class_bias
         score -= score.max(1, keepdims=True)
-        share = np.exp(score)
-        total = share.sum(1, keepdims=True)
         rows = np.arange(len(ids))
-        result = score[rows, at] - np.log(total[:, 0])
+        found = score[rows, at]
+        share = np.exp(score, out=score)
+        total = share @ np.ones((share.shape[1], 1), np.float32)
+        found -= np.log(total[:, 0])
         if gradients is not None:
             share /= total
             share[rows, at] -= 1
             back = share @ self.classes.T
             word_grad, bias_grad = np.zeros_like(self.words), np.zeros_like(self.word_bias)
-        order = np.argsort(at, kind="stable")
-        ends = np.searchsorted(at[order], np.arange(len(self.words) + 1))
+        ends = np.searchsorted(at, np.arange(len(self.words) + 1))
+        ones = np.ones((CLASS, 1), np.float32)
         for c in np.flatnonzero(np.diff(ends)):
-            part = order[ends[c]:ends[c + 1]]
-            inner = states[part] @ self.words[c] + self.word_bias[c]
+            part = slice(ends[c], ends[c + 1])
+            inner = states[part] @ self.words[c]
+            inner += self.word_bias[c]
             inner -= inner.max(1, keepdims=True)
-            odds = np.exp(inner)
-            whole = odds.sum(1, keepdims=True)
-            mine = np.arange(len(part)), place[part]
-            result[part] += inner[mine] - np.log(whole[:, 0])
+            mine = rows[:len(inner)], place[part]
+            found[part] += inner[mine]
+            odds = np.exp(inner, out=inner)
+            whole = odds @ ones
+            found[part] -= np.log(whole[:, 0])
             if gradients is not None:
                 odds /= whole
                 odds[mine] -= 1
                 back[part] += odds @ self.words[c].T
                 word_grad[c], bias_grad[c] = states[part].T @ odds, odds.sum(0)
+        result = np.empty_like(found)
+        result[order] = found
         if gradients is not None:
-            gradients += [back, states.T @ share, share.sum(0), word_grad, bias_grad]
+            placed = np.empty_like(back)
+            placed[order] = back
+            gradients += [placed, states.T @ share, share.sum(0), word_grad, bias_grad]
         return result
 
     def document_log_probabilities(self, documents: list[np.ndarray], end: int) -> np.ndarray:
@@ -163,57 +173,85 @@ def streams(documents: Iterator[np.ndarray], rng: np.random.Generator) -> Iterat
         yield np.concatenate([held[i] for i in rng.permutation(len(held))])
 
 
-def learn(model: RecurrentModel, documents: Iterator[np.ndarray], end: int, lanes: int = 64, steps: int = 20,
-          rate: float = 0.01, seed: int = 11) -> int:
+class Adam:
+    """Adam for a list of weights; a gradient may name the only rows that it changes."""
+
+    def __init__(self, weights: list[np.ndarray], rate: float):
+        self.weights, self.rate, self.turn = weights, rate, 0
+        self.first, self.second = [np.zeros_like(w) for w in weights], [np.zeros_like(w) for w in weights]
+
+    def update(self, gradients: list[np.ndarray], rows: list[np.ndarray | slice]) -> None:
+        self.turn += 1
+        for w, g, m, v, at in zip(self.weights, gradients, self.first, self.second, rows):
+            m[at] += 0.1 * (g - m[at])
+            v[at] += 0.01 * (g * g - v[at])
+            w[at] -= self.rate * (m[at] / (1 - 0.9 ** self.turn)) / (np.sqrt(v[at] / (1 - 0.99 ** self.turn)) + 1e-7)
+
+
+def gradients(model: RecurrentModel, previous: np.ndarray, ids: np.ndarray, state: np.ndarray,
+              end: int) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """Backpropagation through one window of (step, lane) ids.
+
+    Returns the state after the window, the rows of ``inputs`` that the window
+    touched, and the gradient of each weight, with only those rows for ``inputs``.
+    The state starts anew after an end token.
+    """
+    steps, width = ids.shape
+    going = (previous != end)[:, :, None].astype(np.float32)
+    both = model.inputs[previous]
+    old, new = np.empty((2, steps, width, STATE), np.float32)
+    for t in range(steps):
+        np.multiply(state, going[t], out=old[t])
+        both[t] += old[t] @ model.recurrent
+        gate, candidate = both[t, :, :STATE], both[t, :, STATE:]
+        np.reciprocal(1 + np.exp(-gate), out=gate)
+        np.tanh(candidate, out=candidate)
+        state = np.add(old[t], gate * (candidate - old[t]), out=new[t])
+    outer: list[np.ndarray] = []
+    model.log_probabilities(new.reshape(-1, STATE), ids.reshape(-1), outer)
+    wanted = outer[0].reshape(steps, width, STATE)
+    gate, candidate = both[:, :, :STATE], both[:, :, STATE:]
+    kept = (1 - gate) * going
+    slopes = np.concatenate([(candidate - old) * gate * (1 - gate), gate * (1 - candidate * candidate)], 2)
+    later, back = np.zeros((width, STATE), np.float32), model.recurrent.T.copy()
+    for t in reversed(range(steps)):
+        later += wanted[t]
+        slopes[t, :, :STATE] *= later
+        slopes[t, :, STATE:] *= later
+        later = later * kept[t] + (slopes[t] @ back) * going[t]
+    slopes = slopes.reshape(-1, 2 * STATE)
+    order = np.argsort(previous, axis=None, kind="stable")
+    rows, starts = np.unique(previous.reshape(-1)[order], return_index=True)
+    return state.copy(), rows, [np.add.reduceat(slopes[order], starts), old.reshape(-1, STATE).T @ slopes, *outer[1:]]
+
+
+def learn(model: RecurrentModel, documents: Iterator[np.ndarray], end: int, lanes: int = LANES, steps: int = WINDOW,
+          rate: float = 0.03, seed: int = 11) -> int:
     """Truncated backpropagation over ``steps`` tokens, with Adam; returns the number of tokens.
 
-    The documents follow each other in ``lanes`` parallel streams; the state
-    starts anew with each document.  What doesn't fill the lanes is learned in
-    shorter ones.
+    The documents follow each other in ``lanes`` parallel streams.  What
+    doesn't fill the lanes is learned in shorter ones.
     """
-    params, tokens, turn = model.weights(), 0, 0
-    first, second = [np.zeros_like(p) for p in params], [np.zeros_like(p) for p in params]
+    tokens, adam = 0, Adam(model.weights(), rate)
     for stream in streams(documents, np.random.default_rng(seed)):
         tokens += len(stream)
         whole, short = len(stream) // (lanes * steps) * lanes * steps, len(stream) // steps * steps
         for part in (stream[:whole].reshape(lanes, -1).T, stream[whole:short].reshape(-1, steps).T,
                      stream[short:].reshape(-1, 1)):
             width = part.shape[1]
-            state, previous = np.zeros((width, STATE), np.float32), np.full(width, end)
+            state, before = np.zeros((width, STATE), np.float32), np.full((1, width), end)
             for start in range(0, len(part) if width else 0, steps):
                 ids = part[start:start + steps]
-                kept, states = [], []
-                for t in range(len(ids)):
-                    state = state * (previous != end)[:, None].astype(np.float32)
-                    new, gate, candidate = model.step(previous, state)
-                    kept.append((previous, state, gate, candidate))
-                    state, previous = new, ids[t]
-                    states.append(new)
-                outer: list[np.ndarray] = []
-                model.log_probabilities(np.concatenate(states), ids.reshape(-1), outer)
-                back = outer[0].reshape(len(ids), width, STATE)
-                into, recurrent = np.zeros_like(model.inputs), np.zeros_like(model.recurrent)
-                later = np.zeros((width, STATE), np.float32)
-                for t in reversed(range(len(ids))):
-                    word, old, gate, candidate = kept[t]
-                    wanted = back[t] + later
-                    both = np.concatenate([wanted * (candidate - old) * gate * (1 - gate),
-                                           wanted * gate * (1 - candidate ** 2)], 1)
-                    np.add.at(into, word, both)
-                    recurrent += old.T @ both
-                    later = (wanted * (1 - gate) + both @ model.recurrent.T) * (word != end)[:, None]
-                turn += 1
-                for p, g, m, v in zip(params, [into, recurrent, *outer[1:]], first, second):
-                    g = g / (lanes * steps)  # every token weighs the same
-                    m += 0.1 * (g - m)
-                    v += 0.01 * (g * g - v)
-                    p -= rate * (m / (1 - 0.9 ** turn)) / (np.sqrt(v / (1 - 0.99 ** turn)) + 1e-7)
+                state, rows, wanted = gradients(model, np.concatenate([before, ids[:-1]]), ids, state, end)
+                before = ids[-1:]
+                # every token weighs the same
+                adam.update([g / np.float32(lanes * steps) for g in wanted], [rows] + [slice(None)] * (len(wanted) - 1))
     return tokens
 
 
 def learn_everywhere(model: RecurrentModel, texts: DataFrame, known: dict[bytes, int], inside: int,
                      tokens: int) -> None:
-    """One pass over all of ``texts`` (text) in Spark tasks; the model gets the mean of their weights."""
+    """Learn from all of ``texts`` (text) once, in Spark tasks; the model gets the mean of their weights."""
     shared = texts.sparkSession.sparkContext.broadcast((known, model))
 
     def learned(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -287,8 +325,9 @@ def score_documents(docs: DataFrame, learn_from: str, doc_id: str = "doc_id",
     other = -(-inside // CLASS) * CLASS
 
     model = RecurrentModel.fresh(n[:inside], rest_tokens, np.random.default_rng(11))
-    for _ in range(PASSES):
-        learn_everywhere(model, rows.where("learn").select("text"), known, inside, size["tokens"])
+    for k in range(ROUNDS):
+        part = rows.where(F.col("learn") & (F.pmod(F.xxhash64("doc_id"), F.lit(ROUNDS)) == k))
+        learn_everywhere(model, part.select("text"), known, inside, size["tokens"] // ROUNDS)
     shared = docs.sparkSession.sparkContext.broadcast((known, np.log10(n + 1), model))
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
