@@ -45,7 +45,7 @@ MINIMA = 3
 #: The first sketches join the large groups, so that few of their members are left for the others.
 ROUNDS = (1, 4, SKETCHES)
 #: Words are counted in so many cells.
-CELLS = 256
+CELLS = 1024
 #: Buckets are compared in blocks of about so many members.
 BLOCK = 256
 #: Words of a text that are aligned at once.
