@@ -505,3 +505,19 @@ WITH e AS (
 )
 SELECT endpoint_id, bucket_ts, m.api_name, avg_us, source FROM both_sources LEFT JOIN service_methods m USING (endpoint_id)
 """
+
+LATENCY_UNDER_LOAD_SQL = """
+WITH served AS (
+  SELECT DISTINCT request_id, service_name, epoch_us(ts) AS began, epoch_us(ts) + CAST(floor(latency_us) AS BIGINT) AS ended,
+         latency_us, coalesce(is_server_error, false) AS failed
+  FROM api_requests JOIN service_methods USING (endpoint_id)
+  WHERE latency_us >= 0 AND NOT isnan(latency_us) AND NOT isinf(latency_us)
+), loaded AS (
+  SELECT a.request_id, a.service_name, a.latency_us, a.failed, count(*) AS in_flight
+  FROM served a JOIN served b ON a.service_name = b.service_name AND b.began <= a.began AND b.ended >= a.began
+  GROUP BY ALL
+)
+SELECT service_name, in_flight, count(*) AS requests, 100.0 * count(*) FILTER (WHERE failed) / count(*) AS error_rate,
+       quantile_cont(latency_us, 0.5) AS p50_us, quantile_cont(latency_us, 0.7) AS p70_us, quantile_cont(latency_us, 0.9) AS p90_us
+FROM loaded GROUP BY 1, 2
+"""

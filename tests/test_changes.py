@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from latscope.operators.comparison import chance_of_higher
 from latscope.operators.incidents import red_runs
+from latscope.operators.load import with_in_flight
 from latscope.operators.quantiles import latency_sketches, sketched_percentiles
 
 START = dt.datetime(2024, 9, 1)
@@ -68,3 +69,14 @@ def test_sketches_merge_within_their_rank_error(spark):
             (F.count_if(F.col("v") <= F.col(p)) / F.count("v")).alias(p) for p in ("p50", "p90")])
         for r in ranks.collect():
             assert r["rows"] == r["n"] and abs(r["p50"] - 0.5) < 0.01 and abs(r["p90"] - 0.9) < 0.01
+
+
+def test_requests_in_flight_equal_all_pairs(spark):
+    draw = random.Random(13)
+    rows = [(i, draw.choice("aab"), START + dt.timedelta(microseconds=draw.randrange(0, 400_000_000, 500_000)),
+             draw.choice([0.0, 499_999.5, 500_000.0, 500_000.5, draw.random() * 2e8, 1e300])) for i in range(300)]
+    df = spark.createDataFrame([*rows, (300, None, START, 1.0), (301, "a", START, None)],
+                               "id long, key string, ts timestamp_ntz, latency_us double")
+    expected = {i: sum(k == key and s <= ts and (ts - s) / dt.timedelta(microseconds=1) <= us for _, k, s, us in rows)
+                for i, key, ts, _ in rows}
+    assert {r["id"]: r["in_flight"] for r in with_in_flight(df, "key").collect()} == expected
