@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import pytest
+
 from latscope.params import DEFAULT
-from latscope.plans import band_reports, scorecards
+from latscope.plans import band_reports, exported, scorecards
 
 
 def _plan(df) -> str:
@@ -27,3 +29,10 @@ def test_no_python_udfs(spark, sf001):
 def test_scan_reads_only_needed_columns(spark, sf001):
     plan = _plan(band_reports.average_bands(spark, sf001))
     assert "ReadSchema: struct<request_id:bigint,ts:timestamp_ntz,endpoint_id:string,latency_us:double>" in plan
+
+
+@pytest.mark.parametrize("job", [exported.duplicate_metric_points])
+def test_exported_points_are_shuffled_once_and_aggregated_after_it(spark, sf0001, job):
+    plan = _plan(job(spark, sf0001))
+    assert plan.count("Exchange") == 1
+    assert "Aggregate" in plan.split("Exchange")[0] and "Aggregate" not in plan.split("Exchange")[1]
