@@ -31,7 +31,8 @@ def test_scan_reads_only_needed_columns(spark, sf001):
     assert "ReadSchema: struct<request_id:bigint,ts:timestamp_ntz,endpoint_id:string,latency_us:double>" in plan
 
 
-@pytest.mark.parametrize("job", [exported.duplicate_metric_points, exported.wide_minute_points])
+@pytest.mark.parametrize("job", [exported.duplicate_metric_points, exported.wide_minute_points,
+                                 exported.percentile_order_violations])
 def test_exported_points_are_shuffled_once_and_aggregated_after_it(spark, sf0001, job):
     plan = _plan(job(spark, sf0001))
     assert plan.count("Exchange") == 1
