@@ -54,6 +54,12 @@ def interpolate(n: Column, p: float, low: Column, high: Column) -> Column:
     return F.when((higher == lower) | (low == high), low).otherwise(mixed)
 
 
+def ranked_percentile(value: str, rank: str, n: str, p: float) -> Column:
+    """An aggregate: the exact percentile of a group whose ``n`` values are ranked from 0 in ascending order."""
+    low, high = (F.max(F.when(F.col(rank) == r, F.col(value))) for r in _ranks(F.col(n), p))
+    return interpolate(F.max(n), p, low, high)
+
+
 def exact_percentiles(df: DataFrame, keys: Sequence[str], value: str,
                       fractions: Sequence[float], names: Sequence[str]) -> DataFrame:
     """Exact percentiles of ``value`` per ``keys`` group, skew-safe.

@@ -5,7 +5,9 @@ from __future__ import annotations
 import pytest
 
 from latscope.params import DEFAULT
+from latscope.operators.rollup import minute_points
 from latscope.plans import band_reports, exported, scorecards
+from latscope.sources.tables import Tables
 
 
 def _plan(df) -> str:
@@ -37,3 +39,8 @@ def test_exported_points_are_shuffled_once_and_aggregated_after_it(spark, sf0001
     plan = _plan(job(spark, sf0001))
     assert plan.count("Exchange") == 1
     assert "Aggregate" in plan.split("Exchange")[0] and "Aggregate" not in plan.split("Exchange")[1]
+
+
+def test_minute_points_shuffle_the_requests_once(spark, sf0001):
+    plan = _plan(minute_points(Tables(spark, sf0001).api_requests))
+    assert plan.count("Exchange") == 1 and plan.count("Scan parquet") == 1
