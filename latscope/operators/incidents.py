@@ -2,9 +2,10 @@
 
 Points are cut into time slices, so that a long history of one endpoint is
 spread over tasks.  Inside a slice, every point that isn't red starts a new
-piece, which holds that point and the red ones behind it.  Only pieces with red
-points and the first piece of a slice go on: a few rows for each slice and
-endpoint.  In their order, a slice that begins with a red point continues
+piece, which holds that point and the red ones behind it.  Points that neither are
+red, nor lie next to a red one, nor open a slice, are left out before pieces are
+aggregated.  Only pieces with red points and the first piece of a slice go on: a few
+rows for each slice and endpoint.  In their order, a slice that begins with a red point continues
 the run that the slice before it ended with.
 """
 
@@ -26,7 +27,9 @@ def red_runs(points: DataFrame, time_slice: Column | None = None) -> DataFrame:
     ts, red = F.col("bucket_ts"), F.col("red")
     sliced = points.withColumn("_slice", F.to_date("bucket_ts") if time_slice is None else time_slice)
     in_slice = Window.partitionBy("endpoint_id", "_slice")
-    pieces = (sliced.withColumn("_piece", F.sum((~red).cast("int")).over(in_slice.orderBy("bucket_ts")))
+    by_time = in_slice.orderBy("bucket_ts")
+    near_red = red | F.lag("red").over(by_time) | F.lead("red").over(by_time) | (F.row_number().over(by_time) == 1)
+    pieces = (sliced.withColumns({"_piece": F.sum((~red).cast("int")).over(by_time), "_near": near_red}).where("_near")
               .groupBy("endpoint_id", "_slice", "_piece")
               .agg(F.min(F.when(~red, ts)).alias("_other"), F.min(F.when(red, ts)).alias("started"),
                    F.max(F.when(red, ts)).alias("last_red"), F.count_if(red).alias("red_minutes"),

@@ -13,7 +13,7 @@ from latscope.operators.bands import side_by_side_band_counts
 from latscope.operators.comparison import chance_of_higher
 from latscope.operators.incidents import red_runs
 from latscope.operators.quantiles import exact_percentiles
-from latscope.operators.requests import dedupe_requests
+from latscope.operators.rollup import requests_by_minute
 from latscope.params import DEFAULT, ReportParams
 from latscope.plans.common import names_of, order, zone_requests
 from latscope.sources.tables import Tables
@@ -27,11 +27,9 @@ def slow_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     requests, peak_ms.
     """
     t = Tables(spark, data_dir)
-    reqs = dedupe_requests(t.api_requests.select("request_id", "endpoint_id", "ts", "latency_us"))
-    latency = usable("latency_us")
     ms = latency_to_ms("avg_us")
-    points = (reqs.groupBy("endpoint_id", minute_bucket("ts").alias("bucket_ts"))
-              .agg(F.avg(latency).alias("avg_us"), F.count(latency).alias("requests")).where("requests > 0")
+    points = (requests_by_minute(t.api_requests).groupBy("endpoint_id", "bucket_ts")
+              .agg(F.avg("_lat").alias("avg_us"), F.count("_lat").alias("requests")).where("requests > 0")
               .select("endpoint_id", "bucket_ts", "requests", ms.alias("ms"),
                       F.coalesce(latency_band(ms) == "red", F.lit(False)).alias("red")))
     named = red_runs(points).join(t.service_methods.select("endpoint_id", "api_name"), "endpoint_id", "left")

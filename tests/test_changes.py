@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import re
 
 from pyspark.sql import functions as F
 
@@ -43,6 +44,15 @@ def test_incidents_across_slice_borders(spark):
         assert sorted(tuple(r) for r in red_runs(df, time_slice).collect()) == expected
 
 
+def test_only_points_near_red_ones_are_aggregated(spark):
+    points = spark.range(1000).select(
+        F.lit("e").alias("endpoint_id"), F.timestamp_seconds(F.col("id") * 60).cast("timestamp_ntz").alias("bucket_ts"),
+        (F.col("id") == 500).alias("red"), F.lit(1).alias("requests"), F.lit(1.0).alias("ms"))
+    plan = red_runs(points)._jdf.queryExecution().optimizedPlan().toString()
+    assert re.search(r"Filter \(+red#", plan)
+    assert [r["red_minutes"] for r in red_runs(points).collect()] == [1]
+
+
 def test_chance_of_higher_equals_all_pairs_and_mirrors(spark):
     draw = random.Random(12)
     rows = [(k, float(draw.choice([0, 1, 2, 100, draw.randrange(100, 130), draw.random() * 1e6])), draw.random() < 0.4)
