@@ -34,6 +34,17 @@ def _points(responses: DataFrame) -> DataFrame:
     return good_points(parse_lines(payload_lines(responses)))
 
 
+def quarantined_lines(batch: DataFrame) -> DataFrame:
+    """The bad lines of a batch's successful responses.
+
+    A batch may be one small file of very long, well compressed bodies, which one task
+    would read; they are dealt out to all cores before they are parsed.
+    """
+    cores = batch.sparkSession.sparkContext.defaultParallelism
+    successful = batch.where(F.col("http_status") == 200).repartition(cores, "response_id")
+    return bad_lines(parse_lines(payload_lines(successful)))
+
+
 def _winners(spark: SparkSession, paths: StreamPaths) -> VersionedTable:
     return VersionedTable(spark, paths.winners, ["fetch"], WINNERS)
 
@@ -51,8 +62,7 @@ def run_ingest_responses(spark: SparkSession, stream: DataFrame, paths: StreamPa
         winners = latest_successful(copies)
         write_batch(_points(winners), paths.points, batch_id)
         _winners(spark, paths).put(winners.select("fetch", "response_id"), batch_id)
-        write_batch(bad_lines(parse_lines(payload_lines(batch.where(F.col("http_status") == 200)))),
-                    paths.quarantine, batch_id)
+        write_batch(quarantined_lines(batch), paths.quarantine, batch_id)
         write_batch(batch.where(F.col("http_status") != 200).drop("payload"), paths.failed, batch_id)
 
     return _start(stream, step, paths, trigger)

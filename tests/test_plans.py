@@ -8,6 +8,7 @@ from latscope.params import DEFAULT
 from latscope.operators.rollup import minute_points
 from latscope.plans import band_reports, exported, scorecards
 from latscope.sources.tables import Tables
+from latscope.streaming.responses import quarantined_lines
 
 
 def _plan(df) -> str:
@@ -44,3 +45,8 @@ def test_exported_points_are_shuffled_once_and_aggregated_after_it(spark, sf0001
 def test_minute_points_shuffle_the_requests_once(spark, sf0001):
     plan = _plan(minute_points(Tables(spark, sf0001).api_requests))
     assert plan.count("Exchange") == 1 and plan.count("Scan parquet") == 1
+
+
+def test_streamed_responses_are_dealt_out_before_they_are_parsed(spark, sf0001):
+    plan = _plan(quarantined_lines(Tables(spark, sf0001).metric_responses))
+    assert "Generate" in plan.split("Exchange")[0] and "Generate" not in plan.split("Exchange")[1]
