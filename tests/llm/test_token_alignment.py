@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import random
+import sys
 from collections import Counter, defaultdict
 
 import pytest
@@ -98,3 +99,15 @@ def test_forgotten_words_are_aligned_again(monkeypatch):
     monkeypatch.setattr(token_alignment, "_KEPT_WORDS", 3)
     forgetful = token_alignment.Aligner(A, B)
     assert [[forgetful[w] for w in forgetful.words(t)] for t in texts] == expected
+
+
+def test_aligning_a_word_takes_no_call_for_each_token():
+    use, calls = token_alignment.Aligner(A, B), Counter()
+    word = " " + "x1" * 500
+    ids = use.b.encode(word[1:])
+    sys.setprofile(lambda frame, event, _: calls.update([event]))
+    try:
+        found = use.align(word, ids)
+    finally:
+        sys.setprofile(None)
+    assert found.sizes[2] > 100 and calls["call"] < 20
