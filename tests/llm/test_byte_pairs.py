@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import random
+import subprocess
+import sys
+import tracemalloc
 
 import numpy as np
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
-from latscope.llm import byte_pairs
+from latscope.llm import byte_pairs, queries
 from latscope.llm.tokens import PATTERN, vocabulary_path
 
 ODD_TEXTS = ["", " ", "\n\n", "  two  spaces \n next", "'s's're we'll 'tis O'Neill's", "x" * 5000, "ab" * 4000, " " * 2000,
@@ -67,3 +70,36 @@ def test_column_of_texts(spark, library):
         assert np.frombuffer(row["ids"], "<u4").tolist() == expected and row["n"] == len(expected)
         assert row["back"] == (row["text"] or "").encode()
     assert docs.limit(0).select(tokens).count() == 0
+
+
+def test_encoding_and_decoding_in_one_process(spark, library):
+    docs = spark.createDataFrame([*enumerate(ODD_TEXTS), (99, None), (0, "")], "ids long, text string")
+    both = docs.select("text", byte_pairs.encoded_and_decoded("text", vocabulary_path()).alias("tokens"))
+    found = both.select("text", "tokens.*").collect()
+    assert len(found) == docs.count()
+    for row in found:
+        assert np.frombuffer(row["ids"], "<u4").tolist() == library.encode_ordinary(row["text"] or "")
+        assert row["decoded"] == (row["text"] or "").encode()
+
+
+def test_documents_are_encoded_and_decoded_by_one_process(spark, sf0001):
+    plan = queries.encoded_documents(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
+
+
+def test_character_classes_take_little_memory():
+    byte_pairs.character_classes()          # loads the library
+    tracemalloc.start()
+    try:
+        classes = byte_pairs.character_classes.__wrapped__()
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert np.array_equal(classes, byte_pairs.character_classes())
+    assert peak < 8 << 20
+
+
+def test_workers_need_no_pandas():
+    """Every Python worker would hold its own copy of it."""
+    code = "import sys, latscope.llm.byte_pairs; sys.exit('pandas' in sys.modules)"
+    assert subprocess.run([sys.executable, "-c", code], env={"PYTHONPATH": ":".join(sys.path)}).returncode == 0
